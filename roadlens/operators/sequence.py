@@ -39,19 +39,26 @@ class Series:
     """How rows form ordered series.
 
     ``entity`` names the series key (``None``: the whole table is one series).  Rows are
-    ordered by ``time`` ascending with nulls last, then by ``tiebreak`` columns, which
-    must make the order unique.  ``chunk_seconds`` and ``block_rows`` size the pieces
-    the work is split into; they change the plan, never the result.
+    ordered by the ``prefix`` columns, then ``time``, then the ``tiebreak`` columns, all
+    ascending with nulls last; together they should make the order unique (rows tied on
+    all of them must be interchangeable).  ``time`` is a timestamp cut into
+    ``chunk_seconds`` buckets, or - with ``numeric_shift`` set - an integral order key
+    cut by dropping its low ``numeric_shift`` bits.  ``chunk_seconds``, ``numeric_shift``
+    and ``block_rows`` size the pieces the work is split into; they change the plan,
+    never the result.
     """
 
     entity: str | None = "user_id"
     time: str = "timestamp"
     tiebreak: tuple[str, ...] = field(default_factory=tuple)
+    prefix: tuple[str, ...] = field(default_factory=tuple)
     chunk_seconds: int = 3600
+    numeric_shift: int | None = None
     block_rows: int = 1 << 16
 
     def order(self) -> list[Column]:
-        return [F.col(self.time).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in self.tiebreak]
+        keys = [*self.prefix, self.time, *self.tiebreak]
+        return [F.col(c).asc_nulls_last() for c in keys]
 
 
 def event_micros(ts: Column) -> Column:
@@ -68,9 +75,19 @@ def _with_entity(df: DataFrame, spec: Series) -> DataFrame:
 
 
 def _chunk(spec: Series) -> Column:
-    span = spec.chunk_seconds * 1_000_000
-    ts = F.col(spec.time)
-    return F.when(ts.isNull(), F.lit(NULL_TIME_CHUNK)).otherwise(F.floor(event_micros(ts) / span))
+    t = F.col(spec.time)
+    if spec.numeric_shift is not None:
+        bucket = F.shiftright(t.cast("long"), spec.numeric_shift)
+    else:
+        bucket = F.floor(event_micros(t) / (spec.chunk_seconds * 1_000_000))
+    bucket = F.when(t.isNull(), F.lit(NULL_TIME_CHUNK)).otherwise(bucket)
+    if not spec.prefix:
+        return bucket
+    # Prefix columns lead the order (nulls last), so they lead the chunk key as well.
+    fields = []
+    for i, c in enumerate(spec.prefix):
+        fields += [F.col(c).isNull().alias(f"n{i}"), F.coalesce(F.col(c), F.lit(0).cast("long")).alias(f"v{i}")]
+    return F.struct(*fields, bucket.alias("b"))
 
 
 def with_positions(df: DataFrame, spec: Series) -> DataFrame:
