@@ -32,10 +32,17 @@ def reading_frame(spark: SparkSession, data_dir: str, columns: Sequence[str],
 
 
 def readings_cte(columns: Sequence[str], name: str = "r", extra_filter: str = "") -> str:
-    """DuckDB CTE: one row per reading_id among readings with a vehicle."""
-    cols = ", ".join(f'any_value("{c}") AS "{c}"' for c in columns if c != "reading_id")
+    """DuckDB CTE: each reading's earliest arrival, among those with a vehicle."""
+    cols = ", ".join(f'"{c}"' for c in dict.fromkeys(["user_id", *columns]) if c != "reading_id")
     where = "user_id IS NOT NULL" + (f" AND {extra_filter}" if extra_filter else "")
-    return f"{name} AS (SELECT reading_id, {cols} FROM drive_readings WHERE {where} GROUP BY reading_id)"
+    return (f"{name} AS (SELECT reading_id, {cols} FROM (SELECT *, row_number() OVER "
+            f"(PARTITION BY reading_id ORDER BY ingested_at) AS _arrival FROM drive_readings) "
+            f"WHERE _arrival = 1 AND {where})")
+
+
+FIRST_ARRIVALS_SQL = ("(SELECT * EXCLUDE (_arrival) FROM (SELECT *, row_number() OVER "
+                      "(PARTITION BY reading_id ORDER BY ingested_at) AS _arrival FROM drive_readings) "
+                      "WHERE _arrival = 1)")
 
 
 SERIES_ORDER_SQL = 'PARTITION BY user_id ORDER BY "timestamp" ASC NULLS LAST, reading_id'

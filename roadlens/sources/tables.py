@@ -43,32 +43,33 @@ def load_catalog(spark: SparkSession, data_dir: str, names: Iterable[str] = tupl
 
 
 def first_arrivals(df: DataFrame, key: str = "reading_id", arrival: str = "ingested_at") -> DataFrame:
-    """One row per key: the earliest arrival among copies that agree in every other column.
+    """One row per key: the whole row of its earliest arrival.
 
-    Runs as a hash aggregate with map-side combine, so a key with very many copies is
-    reduced inside each map task before the shuffle.
+    Rows equal in key and arrival time are copies, so ties are interchangeable.  Runs as a
+    hash aggregate (``min_by`` over a struct of the row) with map-side combine, so a key
+    with very many copies is reduced inside each map task before the shuffle.
     """
-    others = [c for c in df.columns if c not in (key, arrival)]
-    aggs = [F.any_value(c).alias(c) for c in others]
-    if arrival in df.columns:
-        aggs.append(F.min(arrival).alias(arrival))
-    out = df.groupBy(key).agg(*aggs)
-    return out.select(*df.columns)
+    others = [c for c in df.columns if c != key]
+    out = df.groupBy(key).agg(F.min_by(F.struct(*others), F.col(arrival)).alias("_first"))
+    return out.select(key, *[F.col(f"_first.{c}").alias(c) for c in others]).select(*df.columns)
 
 
 def readings(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None,
              drop_null_user: bool = True, drop_null_time: bool = False) -> DataFrame:
-    """Canonical readings: one row per ``reading_id`` with optional null filters.
+    """Canonical readings: each reading's earliest arrival, then the optional null filters.
 
-    Only the requested columns are read (plus ``reading_id``), and the null filters are
-    applied before the de-duplication so they reach the Parquet scan.
+    Only the requested columns are read (plus ``reading_id`` and ``ingested_at``, which
+    decide the earliest arrival).  The filters apply after the de-duplication, because a
+    reading's earliest copy decides whether it has a vehicle and a time.
     """
     df = load_table(spark, data_dir, "drive_readings")
+    wanted = list(df.columns) if columns is None else ["reading_id", *[c for c in columns if c != "reading_id"]]
+    needed = list(dict.fromkeys([*wanted, "ingested_at",
+                                 *(["user_id"] if drop_null_user else []),
+                                 *(["timestamp"] if drop_null_time else [])]))
+    out = first_arrivals(df.select(*needed))
     if drop_null_user:
-        df = df.filter(F.col("user_id").isNotNull())
+        out = out.filter(F.col("user_id").isNotNull())
     if drop_null_time:
-        df = df.filter(F.col("timestamp").isNotNull())
-    if columns is not None:
-        keep = ["reading_id"] + [c for c in columns if c != "reading_id"]
-        df = df.select(*keep)
-    return first_arrivals(df)
+        out = out.filter(F.col("timestamp").isNotNull())
+    return out.select(*wanted)

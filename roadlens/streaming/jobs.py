@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from roadlens.operators.sequence import Series, over_series
+from roadlens.plans.common import FIRST_ARRIVALS_SQL
 from roadlens.session import fresh_path
 from roadlens.streaming import readings as R
 
@@ -71,22 +72,13 @@ def harsh_braking_alerts(spark: SparkSession, data_dir: str, base: str | None =
     return braking_alerts(readings_upsert(spark, data_dir, base))
 
 
-READINGS_UPSERT_SQL = """
-SELECT reading_id, any_value(user_id) AS user_id, any_value(device_id) AS device_id, any_value("timestamp") AS "timestamp",
-       min(ingested_at) AS ingested_at, any_value(speed_kmh) AS speed_kmh, any_value(speed_limit) AS speed_limit,
-       any_value(acc_x) AS acc_x, any_value(acc_y) AS acc_y, any_value(acc_z) AS acc_z, any_value(gyro_x) AS gyro_x,
-       any_value(gyro_y) AS gyro_y, any_value(gyro_z) AS gyro_z, any_value(latitude) AS latitude,
-       any_value(longitude) AS longitude, any_value(road_type) AS road_type, any_value(weather) AS weather,
-       any_value(target) AS target
-FROM drive_readings GROUP BY reading_id
-"""
+READINGS_UPSERT_SQL = f"SELECT * FROM {FIRST_ARRIVALS_SQL}"
 
 STREAMING_WINDOW_COUNTS_SQL = """
-WITH r AS (SELECT reading_id, any_value(user_id) AS user_id, any_value("timestamp") AS ts,
-                  any_value(speed_kmh) AS speed_kmh, any_value(speed_limit) AS speed_limit
-           FROM drive_readings
-           WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL AND ingested_at <= "timestamp" + INTERVAL 10 MINUTE
-           GROUP BY reading_id)
+WITH r AS (SELECT reading_id, user_id, "timestamp" AS ts, speed_kmh, speed_limit FROM (
+             SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at) AS _arrival FROM drive_readings
+             WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL AND ingested_at <= "timestamp" + INTERVAL 10 MINUTE)
+           WHERE _arrival = 1)
 SELECT user_id, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
        time_bucket(INTERVAL 5 MINUTE, ts) + INTERVAL 5 MINUTE AS window_end, count(*) AS readings,
        avg(speed_kmh) AS avg_speed_kmh, max(speed_kmh) AS max_speed_kmh,
@@ -105,20 +97,17 @@ SELECT reading_id, ingested_at, user_id, "timestamp", reason
 FROM (SELECT *, unnest(reasons) AS reason FROM c) WHERE reason IS NOT NULL
 """
 
-HARSH_BRAKING_ALERTS_SQL = """
-WITH r AS (SELECT reading_id, any_value(user_id) AS user_id, any_value("timestamp") AS "timestamp",
-                  any_value(speed_kmh) AS speed_kmh FROM drive_readings
-           WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY reading_id),
+HARSH_BRAKING_ALERTS_SQL = f"""
+WITH r AS (SELECT reading_id, user_id, "timestamp", speed_kmh FROM {FIRST_ARRIVALS_SQL}
+           WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
 f AS (SELECT *, speed_kmh - lag(speed_kmh) OVER w AS speed_change, lag(reading_id) OVER w AS previous_reading_id
       FROM r WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp", reading_id))
 SELECT reading_id, user_id, "timestamp", speed_kmh, speed_change, previous_reading_id FROM f WHERE speed_change < -3
 """
 
-STREAMING_DRIVER_SCORES_SQL = """
-WITH r AS (SELECT reading_id, any_value(user_id) AS user_id, any_value("timestamp") AS ts,
-                  any_value(speed_kmh) AS speed_kmh, any_value(speed_limit) AS speed_limit,
-                  any_value(gyro_x) AS gx, any_value(gyro_y) AS gy, any_value(gyro_z) AS gz
-           FROM drive_readings WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY reading_id),
+STREAMING_DRIVER_SCORES_SQL = f"""
+WITH r AS (SELECT reading_id, user_id, "timestamp" AS ts, speed_kmh, speed_limit, gyro_x AS gx, gyro_y AS gy,
+                  gyro_z AS gz FROM {FIRST_ARRIVALS_SQL} WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL),
 f AS (SELECT *, speed_kmh - lag(speed_kmh) OVER (PARTITION BY user_id ORDER BY ts, reading_id) AS chg,
              sqrt(gx*gx + gy*gy + gz*gz) AS tr FROM r),
 g AS (SELECT *, sum(CASE WHEN chg < -3 THEN 1 ELSE 0 END) OVER w50 AS bf,

@@ -103,7 +103,7 @@ def window_counts(spark: SparkSession, source: str, output: str, checkpoint: str
                & (F.col("ingested_at") <= F.timestamp_add("SECOND", F.lit(lateness_seconds), F.col("timestamp"))))
     events = (stream.filter(on_time).withColumn("event_time", F.col("timestamp").cast("timestamp"))
               .withWatermark("event_time", f"{lateness_seconds} seconds")
-              .dropDuplicates(["reading_id", "event_time"]))
+              .dropDuplicatesWithinWatermark(["reading_id"]))
     windows = events.groupBy("user_id", F.window("event_time", f"{minutes} minutes").alias("w")).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("speed_kmh").alias("avg_speed_kmh"),
         F.max("speed_kmh").alias("max_speed_kmh"),
@@ -231,8 +231,8 @@ def driver_scores(spark: SparkSession, source: str, table: str, checkpoint: str,
     """Keep every vehicle's reading count and current safety score up to date."""
     ship_package(spark)
     stream = reading_stream(spark, source, max_files_per_trigger)
-    readings = (stream.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-                .dropDuplicates(["reading_id"])
+    readings = (stream.dropDuplicates(["reading_id"])
+                .filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
                 .withColumn("turn_rate", K.norm3(F.col("gyro_x"), F.col("gyro_y"), F.col("gyro_z")))
                 .withColumn("time_us", event_micros(F.col("timestamp")))
                 .withColumn("speed_limit", F.col("speed_limit").cast("double"))
