@@ -1,10 +1,10 @@
 """Column statistics as tidy frames: one row per column (or per column pair).
 
 All statistics of a frame are computed in one aggregate job with partial aggregation,
-then unpivoted.  Exact quantiles use ``percentile``, which interpolates linearly at
-position ``p (n - 1)`` like pandas and DuckDB's ``quantile_cont``; its buffer holds one
-count per distinct value, so it suits columns of measured values.  ``approx_quantiles``
-is the bounded-memory alternative for very high-cardinality columns.
+then unpivoted.  Exact quantiles interpolate linearly at position ``p (n - 1)`` like
+pandas and DuckDB's ``quantile_cont``; they come from ``operators.quantiles``, which
+narrows sketch brackets instead of gathering a column's values in one task.
+``approx_quantile_table`` is the one-pass, bounded-memory alternative.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlens.operators.quantiles import exact_quantiles, quantile_dict
+
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields
@@ -36,10 +38,15 @@ def unpivot_stats(wide: DataFrame, columns: Sequence[str], stats: Sequence[str],
 
 def quantile_table(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                    names: Sequence[str]) -> DataFrame:
-    """Exact interpolated quantiles per column: ``column_name`` and one column per prob."""
-    wide = df.agg(*[F.percentile(F.col(c).cast("double"), list(probs)).alias(f"{c}__q") for c in columns])
-    out = unpivot_stats(wide, columns, ["q"])
-    return out.select("column_name", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+    """Exact interpolated quantiles per column: ``column_name`` and one column per prob.
+
+    Every column has a row; quantiles of a column without values are null.
+    """
+    spark = df.sparkSession
+    found = quantile_dict(df, columns, probs)
+    schema = T.StructType([T.StructField("column_name", T.StringType(), False),
+                           *[T.StructField(n, T.DoubleType(), True) for n in names]])
+    return spark.createDataFrame([(c, *found[c]) for c in columns], schema)
 
 
 def approx_quantile_table(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
@@ -53,10 +60,7 @@ def approx_quantile_table(df: DataFrame, columns: Sequence[str], probs: Sequence
 
 def quantile_values(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
     """The same exact quantiles collected as ``{column: [q...]}`` (small: one list per column)."""
-    if not columns:
-        return {}
-    row = df.agg(*[F.percentile(F.col(c).cast("double"), list(probs)).alias(c) for c in columns]).first()
-    return {c: (list(row[c]) if row[c] is not None else [None] * len(probs)) for c in columns}
+    return quantile_dict(df, columns, probs)
 
 
 def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> dict[str, tuple]:
@@ -76,11 +80,11 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for c in columns:
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"), F.max(x).alias(f"{c}__max")]
-    out = unpivot_stats(df.agg(*aggs), columns, ["count", "mean", "std", "min", "q", "max"])
-    return out.select("column_name", "count", "mean", "std", "min", F.col("q")[0].alias("q25"),
-                      F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+    out = unpivot_stats(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
+    quartiles = quantile_table(df, columns, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    return out.join(quartiles, "column_name").select(
+        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def _pair_aggs(a: str, b: str, tag: str) -> list[Column]:

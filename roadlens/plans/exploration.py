@@ -185,13 +185,11 @@ def upper_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature: mean, median, upper IQR fence and the count strictly above it."""
     df = _policy(spark, data_dir)
     feats = _features(df)
-    aggs = []
-    for c in feats:
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"{c}__mean"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q")]
-    stats = S.unpivot_stats(df.agg(*aggs), feats, ["mean", "q"])
-    stats = stats.select("column_name", "mean", F.col("q")[1].alias("median"),
-                         (F.col("q")[2] + 1.5 * (F.col("q")[2] - F.col("q")[0])).alias("upper_fence"))
+    means = S.unpivot_stats(df.agg(*[F.avg(F.col(c).cast("double")).alias(f"{c}__mean") for c in feats]),
+                            feats, ["mean"])
+    q = S.quantile_table(df, feats, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    stats = means.join(q, "column_name").select(
+        "column_name", "mean", "median", (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper_fence"))
     fence = {r["column_name"]: r["upper_fence"] for r in stats.select("column_name", "upper_fence").collect()}
     counts = [(F.count_if(F.col(c).cast("double") > fence[c]) if fence[c] is not None
                else F.lit(0).cast("long")).alias(f"{c}__above") for c in feats]
@@ -326,7 +324,7 @@ def high_acceleration_events(spark: SparkSession, data_dir: str, q: float = 0.95
     """Samples whose total acceleration is strictly above its q-quantile: threshold, count, share."""
     df = load_table(spark, data_dir, "accel_samples")
     t = df.select(K.total_acceleration(F.col("acc_x"), F.col("acc_y"), F.col("acc_z")).alias("t"))
-    threshold = t.agg(F.percentile("t", q).alias("th")).first()["th"]
+    threshold = S.quantile_values(t, ["t"], [q])["t"][0]
     th = F.lit(threshold).cast("double")
     return t.agg(F.count_if(F.col("t") > th).alias("events"), F.count(F.lit(1)).alias("n")).select(
         th.alias("threshold"), "events", F.try_divide(F.col("events"), F.col("n")).alias("share"))

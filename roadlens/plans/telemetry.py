@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import kinematics as K
 from roadlens.operators import features as X
+from roadlens.operators.quantiles import exact_quantiles
 from roadlens.operators.sequence import Series, over_series, with_positions
 from roadlens.plans.common import (READING_SERIES, SAMPLE_SERIES, SERIES_ORDER_SQL,
                                    distinct_samples, reading_frame, readings_cte)
@@ -462,8 +463,8 @@ WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp" ROWS BETWEEN UNBOUNDED PR
 
 def route_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPS steps above their vehicle's own upper IQR fence (q3 + 1.5 IQR of its steps)."""
-    steps = _steps(spark, data_dir, require_in_range=False)
-    q = steps.groupBy("user_id").agg(F.percentile("step_m", [0.25, 0.75]).alias("q"))
+    steps = _steps(spark, data_dir, require_in_range=False).checkpoint(eager=True)
+    q = exact_quantiles(steps, ["step_m"], [0.25, 0.75], groups=["user_id"])
     fences = q.select("user_id", (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("fence_m"))
     out = steps.join(fences, "user_id").filter(F.col("step_m") > F.col("fence_m"))
     return out.select("user_id", "timestamp", "step_m", "fence_m")
