@@ -6,7 +6,8 @@ single busy vehicle (a 10 Hz test logger, or one series holding a large share of
 table) would become one giant task.  Instead:
 
 1. Each row gets a *chunk*: its vehicle plus a fixed-length time bucket.  A chunk is small
-   because a device can only log so many rows per bucket.
+   because a device can only log so many rows per bucket.  Rows without a time are cut
+   by their tie-break key instead.
 2. A small aggregate counts rows per chunk; a window over that small table gives each
    chunk's start offset, and a ``row_number`` inside the chunk gives every row its exact
    0-based position in its series.
@@ -74,13 +75,30 @@ def _with_entity(df: DataFrame, spec: Series) -> DataFrame:
     return df.withColumns({ENT_NULL: ent.isNull(), ENT_KEY: F.coalesce(ent, F.lit(0).cast(dtype))})
 
 
-def _chunk(spec: Series) -> Column:
+def _null_time_chunk(df: DataFrame, spec: Series) -> Column:
+    """Chunk of a row without a time value, so such rows do not all share one chunk.
+
+    They are ordered by the tie-break columns, so an integral first tie-break is cut into
+    ranges of 65,536 values (nulls last), which keeps chunk order equal to row order.
+    Without tie-break columns such rows are interchangeable and are spread by a hash.
+    With another kind of tie-break they stay in one chunk per series.
+    """
+    base = F.lit(NULL_TIME_CHUNK)
+    if spec.tiebreak and isinstance(df.schema[spec.tiebreak[0]].dataType, T.IntegralType):
+        sub = F.coalesce(F.shiftright(F.col(spec.tiebreak[0]).cast("long"), 16), F.lit(1 << 48))
+        return base + sub
+    if not spec.tiebreak:
+        return base + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(4096))
+    return base
+
+
+def _chunk(df: DataFrame, spec: Series) -> Column:
     t = F.col(spec.time)
     if spec.numeric_shift is not None:
         bucket = F.shiftright(t.cast("long"), spec.numeric_shift)
     else:
         bucket = F.floor(event_micros(t) / (spec.chunk_seconds * 1_000_000))
-    bucket = F.when(t.isNull(), F.lit(NULL_TIME_CHUNK)).otherwise(bucket)
+    bucket = F.when(t.isNull(), _null_time_chunk(df, spec)).otherwise(bucket)
     if not spec.prefix:
         return bucket
     # Prefix columns lead the order (nulls last), so they lead the chunk key as well.
@@ -92,7 +110,7 @@ def _chunk(spec: Series) -> Column:
 
 def with_positions(df: DataFrame, spec: Series) -> DataFrame:
     """Add the exact 0-based position of each row in its series, plus the entity helpers."""
-    keyed = _with_entity(df, spec).withColumn(CHUNK, _chunk(spec))
+    keyed = _with_entity(df, spec).withColumn(CHUNK, _chunk(df, spec))
     part = [ENT_NULL, ENT_KEY]
     counts = keyed.groupBy(*part, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*part).orderBy(CHUNK)

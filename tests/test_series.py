@@ -115,3 +115,16 @@ def test_first_arrivals_keeps_whole_earliest_row(spark):
     import pandas as pd
     expected = pd.DataFrame({"reading_id": [1, 2, 3], "a": [None, 2.0, 4.0], "b": ["early", "only", "timed"]})
     assert_same(got, expected, key=["reading_id"])
+
+
+def test_null_time_rows_split_by_tiebreak_keep_order(spark):
+    # one series whose rows mostly lack a time; their ids span many 65,536-wide ranges
+    rng = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i * 70_001 - 3_000_000, 1, None if rng.random() < 0.8 else base + dt.timedelta(seconds=i), float(i))
+            for i in range(300)]
+    rows.append((None, 1, None, -1.0))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = with_positions(df, SPEC).select("rid", "v", F.col("_pos").alias("pos"))
+    expected = df.select("rid", "v", (F.row_number().over(_plain_window()) - 1).alias("pos")).toPandas()
+    assert_same(got, expected, key=["v"])
