@@ -88,8 +88,43 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df
 
 
+def _constant_brackets(values: DataFrame, cand: DataFrame) -> DataFrame:
+    """``_join_brackets`` for whole-frame quantiles, where the brackets are a few per column.
+
+    The bracket table (columns x targets rows) becomes constant arrays indexed by column
+    and target, so the value rows are filtered in place instead of joined.
+    """
+    rows = cand.select(COLUMN, TARGET, "lo", "hi", "new_lo", "new_hi").collect()
+    width = max(r[TARGET] for r in rows) + 1
+    size = (max(r[COLUMN] for r in rows) + 1) * width
+    table = {name: [None] * size for name in ("lo", "hi", "new_lo", "new_hi")}
+    present = [False] * size
+    for r in rows:
+        i = r[COLUMN] * width + r[TARGET]
+        present[i] = True
+        for name in table:
+            table[name][i] = r[name]
+    arrays = {name: F.array(*[F.lit(v).cast("double") for v in vals]) for name, vals in table.items()}
+    has = F.array(*[F.lit(v) for v in present])
+    x = F.col(VALUE)
+
+    def at(arr: Column, t: Column) -> Column:
+        return F.element_at(arr, F.col(COLUMN) * width + t + 1)
+
+    def inside(t: Column) -> Column:
+        lo, hi = at(arrays["lo"], t), at(arrays["hi"], t)
+        return at(has, t) & (lo.isNull() | (x >= lo)) & (hi.isNull() | (x <= hi))
+
+    hits = F.filter(F.sequence(F.lit(0), F.lit(width - 1)), inside)
+    out = values.select(COLUMN, VALUE, F.explode(hits).alias(TARGET))
+    return out.select(COLUMN, VALUE, TARGET, at(arrays["new_lo"], F.col(TARGET)).alias("new_lo"),
+                      at(arrays["new_hi"], F.col(TARGET)).alias("new_hi"))
+
+
 def _join_brackets(values: DataFrame, cand: DataFrame, keys: list[str]) -> DataFrame:
     """Each value row with the targets whose current bracket contains it."""
+    if keys == [COLUMN]:
+        return _constant_brackets(values, cand)
     wide = cand.groupBy(*keys).agg(F.collect_list(F.struct(TARGET, "lo", "hi", "new_lo", "new_hi")).alias("_b"))
     joined = values.join(wide, keys)
     x = F.col(VALUE)
