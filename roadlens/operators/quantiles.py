@@ -121,6 +121,12 @@ def _constant_brackets(values: DataFrame, cand: DataFrame) -> DataFrame:
                       at(arrays["new_hi"], F.col(TARGET)).alias("new_hi"))
 
 
+def _hold(held: list[DataFrame], df: DataFrame) -> DataFrame:
+    out = _materialize(df)
+    held.append(out)
+    return out
+
+
 def _join_brackets(values: DataFrame, cand: DataFrame, keys: list[str]) -> DataFrame:
     """Each value row with the targets whose current bracket contains it."""
     if keys == [COLUMN]:
@@ -181,12 +187,15 @@ def _widen(cand: DataFrame) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    groups: Sequence[str] = ()) -> DataFrame:
+                    groups: Sequence[str] = (), held: list[DataFrame] | None = None) -> DataFrame:
     """Exact interpolated quantiles of each column (per group when ``groups`` is given).
 
     Returns ``(*groups, column_name, n, q)`` with ``q`` the array of quantiles in
-    ``probs`` order; a (group, column) without values has no row.
+    ``probs`` order; a (group, column) without values has no row.  The small per-key
+    tables it persists are appended to ``held`` when given, so a caller that has
+    collected the result can release them.
     """
+    held = held if held is not None else []
     inner = [f"_qg{i}" for i in range(len(groups))]
     flags = [f"_qn{i}" for i in range(len(groups))]
     keyed = df.select(*[F.col(g).isNull().alias(f) for g, f in zip(groups, flags)],
@@ -199,7 +208,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     cand = base.select(*keys, "_n", "_s", F.explode(_targets(probs)).alias("_t")).select(
         *keys, "_n", "_s", F.col(f"_t.{TARGET}").alias(TARGET), F.col("_t.r").alias("r"))
     new_lo, new_hi = _bracket(F.col("_s"), F.col("_n").cast("double"), F.col("r").cast("double"), none, none)
-    cand = _materialize(cand.select(*keys, TARGET, "r", "_n", F.lit(0).cast("long").alias("below"),
+    cand = _hold(held, cand.select(*keys, TARGET, "r", "_n", F.lit(0).cast("long").alias("below"),
                                     none.alias("lo"), none.alias("hi"), new_lo.alias("new_lo"),
                                     new_hi.alias("new_hi")))
     largest = cand.agg(F.max("_n")).first()[0] or 0
@@ -210,8 +219,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         rounds += 1
         bound *= shrink
     for _ in range(rounds):
-        cand = _materialize(_refine(values, cand, keys))
-    found = _materialize(_resolve(values, cand, keys))
+        cand = _hold(held, _refine(values, cand, keys))
+    found = _hold(held, _resolve(values, cand, keys))
     failed = found.filter(F.col("_val").isNull())
     if failed.limit(1).count():
         retry = cand.join(failed.select(*keys, TARGET), [*keys, TARGET], "left_semi")
@@ -237,6 +246,11 @@ def quantile_dict(df: DataFrame, columns: Sequence[str], probs: Sequence[float])
     """``{column: [quantile per prob]}`` over the whole frame; ``None``s for an empty column."""
     if not columns:
         return {}
-    rows = {r["column_name"]: list(r["q"]) for r in exact_quantiles(df, columns, probs).collect()}
+    held: list[DataFrame] = []
+    try:
+        rows = {r["column_name"]: list(r["q"]) for r in exact_quantiles(df, columns, probs, held=held).collect()}
+    finally:
+        for table in held:
+            table.unpersist()
     return {c: rows.get(c, [None] * len(probs)) for c in columns}
 
