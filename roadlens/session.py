@@ -7,7 +7,10 @@ folder; callers that run without a configured folder (tests, local tools) set on
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -58,26 +61,19 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``roadlens`` importable in Python workers (once per application).
 
-    Jobs that run Python code on executors (grouped-map state functions) need the package
-    there.  It is zipped into the shared work folder and added with ``addPyFile``; a
-    deployment that installs the package on every executor can skip this.
+    Jobs that run Python code on executors need the package there.  It is zipped into a
+    temporary file of the driver, which Spark hands out to the executors.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_path(spark, "python")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "roadlens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    archive = os.path.join(tempfile.mkdtemp(prefix="roadlens-"), "roadlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as packed:
         for folder, _, names in os.walk(root):
             for name in names:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, os.path.dirname(root)))
+                    packed.write(path, os.path.relpath(path, os.path.dirname(root)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
