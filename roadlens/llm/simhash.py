@@ -169,11 +169,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
                   radius: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest identifier."""
+    """``docs`` with one document of each near-duplicate group: the one with the smallest identifier.
+
+    Rows that repeat an identifier and a text stay or go together; remove exact duplicates first.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col, width, radius)
-    stays = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_key")))
-    stays = stays.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(stays, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_key")), "left_semi")
+    goes = groups.filter(~(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_key"))))
+    goes = saved(goes.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "near-duplicates")
+    return docs.join(goes, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_key")), "left_anti")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
