@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ever a join's rows, never one group's buffer.  Links of a node to itself give a
     component of one; nulls are ignored.
     """
-    edges = saved(_down(links.select("a", "b")), "links")
+    links = saved(links.select("a", "b"), "links")
+    edges = _down(links)
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
