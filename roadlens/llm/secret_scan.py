@@ -47,6 +47,9 @@ def shape(token: str) -> int:
     """What kind of token it is, hashed: character classes, length, and words that announce secrets."""
     if len(token) == 1 and not token.isalnum():
         kind = token
+    elif token.isalpha():
+        case = "a" if token.islower() else "A" if token.isupper() else "aA"
+        kind = f"{case} {len(token).bit_length()} 0 {bool(CUE.search(token))}"
     else:
         classes = "".join(name for name, test in (
             ("a", str.islower), ("A", str.isupper), ("0", str.isdigit), ("-", lambda c: not c.isalnum())) if any(map(test, token)))
@@ -145,7 +148,7 @@ class _Shapes:
 
     def _make(self, token: str) -> int:
         number = shape(token)
-        self.digits[number] = any(map(str.isdigit, token)) or not token[0].isalnum() and token not in ".,"
+        self.digits[number] = not token.isalpha() and (any(map(str.isdigit, token)) or not token[0].isalnum() and token not in ".,")
         return number
 
     def numbers(self, tokens: list[str]) -> np.ndarray:
