@@ -28,32 +28,44 @@ UNKNOWN = "und"
 
 
 def subwords(word: str) -> list[int]:
-    """Buckets of the 3- and 4-grams and the whole of a word's letters; none if it has no letter."""
-    letters = "".join(filter(str.isalpha, word.lower()))
+    """Buckets of the 3-grams and the whole of a word's letters; none if it has no letter."""
+    letters = word.lower() if word.isalpha() else "".join(filter(str.isalpha, word.lower()))
     if not letters:
         return []
     marked = f"<{letters}>"
-    grams = [marked[i:i + n] for n in (3, 4) for i in range(len(marked) - n + 1)]
-    return [zlib.crc32(gram.encode()) % BUCKETS for gram in [*grams, marked]]
+    return [_GRAMS[marked[i:i + 3]] for i in range(len(marked) - 2)] + [zlib.crc32(marked.encode()) % BUCKETS]
+
+
+_GRAMS = Memo(lambda gram: zlib.crc32(gram.encode()) % BUCKETS)
 
 
 class _WordTable(dict):
-    """Numbers words on sight and keeps one row of figures for each."""
+    """Numbers words on sight and keeps each one's summed subword scores and count of subwords."""
 
-    def __init__(self, make, width: int, limit: int = 300_000):
+    def __init__(self, scores: np.ndarray, limit: int = 800_000):
         super().__init__()
-        self.make, self.limit, self.rows = make, limit, np.zeros((1024, width), np.float32)
-
-    def __missing__(self, word: str) -> int:
-        at = self[word] = len(self)
-        if at == len(self.rows):
+        self.scores = np.column_stack([scores, np.ones(len(scores))])
+        self.limit, self.rows = limit, np.zeros((1024, self.scores.shape[1]), np.float32)
+
+    def _learn(self, words: list[str]) -> None:
+        buckets = [subwords(word) for word in words]
+        sizes = np.fromiter(map(len, buckets), np.int64, len(words))
+        each = self.scores[np.fromiter(chain.from_iterable(buckets), np.int64, sizes.sum())]
+        first = len(self)
+        self.update(zip(words, range(first, first + len(words))))
+        while len(self) > len(self.rows):
             self.rows = np.concatenate([self.rows, np.zeros_like(self.rows)])
-        self.rows[at] = self.make(word)
-        return at
+        filled = np.flatnonzero(sizes)
+        self.rows[first:first + len(words)] = 0
+        if len(filled):
+            starts = (np.cumsum(sizes) - sizes)[filled]
+            self.rows[first + filled] = np.add.reduceat(each, starts, axis=0)
 
     def total(self, words: list[str]) -> np.ndarray:
         if len(self) > self.limit:
             self.clear()
+        if new := [word for word in set(words) if word not in self]:
+            self._learn(sorted(new))
         ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return self.rows[ids].sum(axis=0, dtype=np.float64)
 
@@ -73,13 +85,10 @@ class LanguageModel:
 
     def word_table(self) -> _WordTable:
         """This process's table of word scores, kept for as long as it works with the same model."""
-        def row(word: str) -> np.ndarray:
-            buckets = subwords(word)
-            return np.append(self.scores[buckets].sum(axis=0), len(buckets))
         key = zlib.crc32(self.scores.tobytes())
         if key not in _TABLES:
             _TABLES.clear()
-            _TABLES[key] = _WordTable(row, len(self.languages) + 1)
+            _TABLES[key] = _WordTable(self.scores)
         return _TABLES[key]
 
     def predict(self, text: str | None, table: _WordTable) -> tuple[str, float]:
