@@ -42,14 +42,15 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.words = Memo(lambda word: self._encode(" " + word))
+        self.words = Memo(lambda word: self._encode(" " + word), limit=1_000_000)
         self.marks = Memo(self._encode, limit=10_000)
 
     def _encode(self, piece: str) -> bytes:
         if PLAIN_WORD.fullmatch(piece):  # one pre-token: straight to the library's BPE model
             ids = [t.id for t in self.tokenizer.model.tokenize(byte_letters(piece))]
         elif (parts := WORD_THEN_MARKS.fullmatch(piece)) and SPECIAL_MARK not in piece:
-            return self._encode(parts[1]) + self.marks[parts[2]]
+            known = self.words.get(parts[1][1:]) if piece[0] == " " else None
+            return (known or self._encode(parts[1])) + self.marks[parts[2]]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         return array("I", ids).tobytes()
