@@ -27,9 +27,9 @@ MIN_WORDS = 8
 RECALL = 0.99
 AGREEMENT = 0.6  # of embedded positions, for sequences near the least similarity
 SAMPLED = 4
+WALKS = 3  # independent ones, so that an edit that throws one out of step spares the others
 BLOCK_CHARS = 20_000_000
 BATCH_WORDS = 1 << 18
-TABLE_BITS = 22
 
 
 def bare(word: str) -> str:
@@ -79,20 +79,18 @@ class ItemIndex:
             errors = int((1 - similarity) * max(len(self.items[n]) for n in numbers))
             # A walk of this many steps hardly ever leaves the shortest item.
             steps = max(SAMPLED, min(int(1.4 * shortest), 96))
-            walk = random.integers(0, 2, (steps, len(self.vocabulary) + 1), np.uint8)
-            samples = np.sort(np.array([random.choice(steps, SAMPLED, replace=False) for _ in range(repeats)]), axis=1)
-            factors = random.integers(1, 1 << 62, (repeats, SAMPLED), np.uint64) * np.uint64(2) + np.uint64(1)
             longest = max(len(self.items[n]) for n in numbers)
             padded = np.array([np.pad(self.items[n], (0, longest + steps - len(self.items[n]))) for n in numbers])
             flat, starts = padded.ravel(), np.arange(len(numbers)) * padded.shape[1]
-            keys = self._keys(self._embedded(flat, starts, walk), samples, factors)
-            order = np.argsort(keys, axis=1, kind="stable")
-            table = np.zeros((repeats, 1 << TABLE_BITS), bool) if len(numbers) > 4096 else None
-            keys = np.take_along_axis(keys, order, axis=1)
-            if table is not None:
-                for row, own in zip(table, keys):
-                    row[own >> np.uint64(64 - TABLE_BITS)] = True
-            self.classes.append((shortest, errors, walk, samples, factors, keys, np.array(numbers)[order], table))
+            walks = []
+            for _ in range(WALKS):
+                walk = random.integers(0, 2, (steps, len(self.vocabulary) + 1), np.uint8)
+                samples = np.array([random.choice(steps, SAMPLED, replace=False) for _ in range(-(-repeats // WALKS))])
+                factors = random.integers(1, 1 << 62, samples.shape, np.uint64) * np.uint64(2) + np.uint64(1)
+                keys = self._keys(self._embedded(flat, starts, walk), samples, factors)
+                order = np.argsort(keys, axis=1, kind="stable")
+                walks.append((walk, samples, factors, np.take_along_axis(keys, order, axis=1), np.array(numbers)[order]))
+            self.classes.append((shortest, errors, walks))
 
     @staticmethod
     def _embedded(words: np.ndarray, starts: np.ndarray, walk: np.ndarray) -> np.ndarray:
@@ -113,25 +111,24 @@ class ItemIndex:
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs of a window's start in ``words`` and an item that agree on a sample."""
         missing = np.concatenate([[0], np.cumsum(words == 0)])
-        for shortest, errors, walk, samples, factors, keys, numbers, table in self.classes:
+        for shortest, errors, walks in self.classes:
             if len(words) < shortest - errors:
                 continue
             # A match has at most this many words that no item has.
             ends = np.minimum(np.arange(len(words)) + shortest, len(words))
             starts = np.flatnonzero(missing[ends] - missing[:-1] <= errors)
-            padded = np.concatenate([words, np.zeros(len(walk) + 1, np.int64)])
+            padded = np.concatenate([words, np.zeros(len(walks[0][0]) + 1, np.int64)])
             for part in range(0, len(starts), 1 << 15):
                 own = starts[part:part + (1 << 15)]
-                for found, known, item in zip(self._keys(self._embedded(padded, own, walk), samples, factors), keys, numbers):
-                    maybe = np.arange(len(own)) if table is None else np.flatnonzero(
-                        table[0][found >> np.uint64(64 - TABLE_BITS)])
-                    left = np.searchsorted(known, found[maybe])
-                    hits = np.flatnonzero(known[np.minimum(left, len(known) - 1)] == found[maybe])
-                    for hit in hits.tolist():
-                        at = int(left[hit])
-                        while at < len(known) and known[at] == found[maybe[hit]]:
-                            yield int(own[maybe[hit]]), int(item[at])
-                            at += 1
+                for walk, samples, factors, keys, numbers in walks:
+                    windows = self._keys(self._embedded(padded, own, walk), samples, factors)
+                    for found, known, item in zip(windows, keys, numbers):
+                        left = np.searchsorted(known, found)
+                        for hit in np.flatnonzero(known[np.minimum(left, len(known) - 1)] == found).tolist():
+                            at = int(left[hit])
+                            while at < len(known) and known[at] == found[hit]:
+                                yield int(own[hit]), int(item[at])
+                                at += 1
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
         """For documents laid end to end: (document, item) to (distance, start, end) of the best stretch.

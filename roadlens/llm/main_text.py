@@ -21,7 +21,7 @@ from roadlens.sources.tables import load_table
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var".split())
-CONTAINERS = frozenset("body main article section div td table center form".split())
+CONTAINERS = frozenset("html body main article section div td table center form".split())
 NO_TEXT = frozenset("head title script style noscript template iframe object svg canvas audio video math".split())
 ASIDE = frozenset("nav footer aside form button select textarea dialog menu".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form".split())

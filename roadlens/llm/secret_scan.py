@@ -191,7 +191,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
                         for w in _labelled_windows(text or "", shapes)), arrow)
 
     rows = sorted(map(tuple, map_batches(drawn.select(F.col(text_col).cast("string")), mapped, schema).collect()))
-    labels = np.array([np.frombuffer(r[2], np.int8) for r in rows], np.int64).reshape(len(rows), -1)
+    labels = np.array([np.frombuffer(r[2], np.int8) for r in rows], np.int64)
     if not labels.any():
         return None
     shapes = np.array([np.frombuffer(r[1], np.int16) for r in rows], np.int64)
