@@ -95,8 +95,8 @@ def _constant_brackets(values: DataFrame, cand: DataFrame) -> DataFrame:
     and target, so the value rows are filtered in place instead of joined.
     """
     rows = cand.select(COLUMN, TARGET, "lo", "hi", "new_lo", "new_hi").collect()
-    width = max(r[TARGET] for r in rows) + 1
-    size = (max(r[COLUMN] for r in rows) + 1) * width
+    width = max((r[TARGET] for r in rows), default=0) + 1
+    size = (max((r[COLUMN] for r in rows), default=0) + 1) * width  # no rows: no column has a value
     table = {name: [None] * size for name in ("lo", "hi", "new_lo", "new_hi")}
     present = [False] * size
     for r in rows:

@@ -93,8 +93,14 @@ def table_profiles_summary(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per table: score, band, rank and advice, with the catalog's mean score."""
-    frames, _ = load_catalog(spark, data_dir, CATALOG)
+    """One row per table: score, band, rank and advice, with the catalog's mean score.
+
+    A mean over some of the tables would pass for the catalog's, so a table that cannot be
+    read is an error.
+    """
+    frames, failures = load_catalog(spark, data_dir, CATALOG)
+    if failures:
+        raise RuntimeError(f"tables that cannot be read: {failures}")
     records = _union([Q.quality_record(df, t) for t, df in frames.items()])
     score = F.col("quality_score")
     band = F.when(score >= 80, "good").when(score >= 60, "fair").otherwise("poor")

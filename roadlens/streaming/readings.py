@@ -9,38 +9,30 @@ are idempotent per micro-batch id, so a restarted query neither loses nor repeat
   (re-running a batch overwrites the same folder); reading the table resolves copies by
   earliest arrival (merge on read), and ``compact_readings`` folds the batches into one
   snapshot.
-* ``window_counts`` is a native event-time aggregation: rows too late by their own
-  arrival time are filtered, a 10 minute watermark closes 5 minute windows (dropping
-  their state), and each batch's updated windows are written under the batch id; the
-  newest row per window is its final value.
+* ``window_counts`` merges the readings that are in time by their own arrival into a table
+  kept by day, and counts the windows each batch touches anew; the newest row per window
+  is its final value.
 * ``quarantine`` routes each distinct row to a quarantine table (once per failed check)
   or to the clean table.
-* ``driver_scores`` keeps, per vehicle, the reading count and only the last 51 readings in
-  event-time order (``applyInPandasWithState``): a late reading takes its place in that
-  tail, and the current safety score is recomputed from it.
+* ``latest_scores`` reads the merged readings, so a late reading takes its place in its
+  vehicle's series and a busy vehicle is cut into blocks like in every other query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from roadlens.functions import kinematics as K
-from roadlens.operators.sequence import EPOCH, event_micros
-from roadlens.session import ship_package
+from roadlens.operators.features import SCORE_LOOKBACK, score_columns
+from roadlens.operators.sequence import Series, over_series
 from roadlens.sources.schemas import DRIVE_READINGS
 from roadlens.sources.tables import first_arrivals
 
-LATENESS = "10 minutes"
 LATENESS_SECONDS = 600
-TAIL = 51
-FREQ_ROWS = 50
+SCORE_SERIES = Series(entity="user_id", time="timestamp", tiebreak=("reading_id",))
+_BY_DAY = T.StructType([*DRIVE_READINGS.fields, T.StructField("day", T.DateType())])
 
 
 def reading_source(data_dir: str) -> str:
@@ -94,24 +86,45 @@ def compact_readings(spark: SparkSession, table: str, snapshot: str) -> str:
 
 # ---------------------------------------------------------------- event-time windows
 
+def count_windows(readings: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per vehicle and event-time window: readings, mean and top speed, and readings over the limit."""
+    start = F.window(F.col("timestamp").cast("timestamp"), f"{minutes} minutes")
+    return (readings.groupBy("user_id", start.alias("w")).agg(
+                F.count(F.lit(1)).alias("readings"), F.avg("speed_kmh").alias("avg_speed_kmh"),
+                F.max("speed_kmh").alias("max_speed_kmh"),
+                F.count_if(F.col("speed_kmh") > F.col("speed_limit")).alias("speeding"))
+            .select("user_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                    F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+                    "readings", "avg_speed_kmh", "max_speed_kmh", "speeding"))
+
+
 def window_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                   minutes: int = 5, lateness_seconds: int = LATENESS_SECONDS,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-vehicle event-time windows (readings, speed, speeding counts), written as they change."""
+    """Per-vehicle event-time windows of the readings that arrived in time.
+
+    Each batch is merged into a readings table kept by day, then the windows it touches
+    are counted anew from that table and appended under the batch id.  A reading counts by
+    its own lateness, never by how far other files have got, so any batching and any order
+    of files end in the same windows.
+    """
     stream = reading_stream(spark, source, max_files_per_trigger)
     on_time = (F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
                & (F.col("ingested_at") <= F.timestamp_add("SECOND", F.lit(lateness_seconds), F.col("timestamp"))))
-    events = (stream.filter(on_time).withColumn("event_time", F.col("timestamp").cast("timestamp"))
-              .withWatermark("event_time", f"{lateness_seconds} seconds")
-              .dropDuplicatesWithinWatermark(["reading_id"]))
-    windows = events.groupBy("user_id", F.window("event_time", f"{minutes} minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"), F.avg("speed_kmh").alias("avg_speed_kmh"),
-        F.max("speed_kmh").alias("max_speed_kmh"),
-        F.count_if(F.col("speed_kmh") > F.col("speed_limit")).alias("speeding"))
-    rows = windows.select("user_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                          F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                          "readings", "avg_speed_kmh", "max_speed_kmh", "speeding")
-    return (rows.writeStream.foreachBatch(keyed_batch(output)).outputMode("update")
+    merged, append = f"{output}_readings", keyed_batch(output)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (first_arrivals(batch).withColumn("day", F.to_date("timestamp")).write.mode("overwrite")
+         .partitionBy("day").parquet(f"{merged}/batch_id={batch_id}"))
+        new = spark.read.schema(_BY_DAY).parquet(f"{merged}/batch_id={batch_id}")
+        days = [r[0] for r in new.select("day").distinct().collect()]
+        touched = new.select("user_id", F.window(F.col("timestamp").cast("timestamp"), f"{minutes} minutes")["start"]
+                             .cast("timestamp_ntz").alias("window_start")).distinct()
+        known = spark.read.schema(_BY_DAY).parquet(merged).filter(F.col("day").isin(days))
+        windows = count_windows(first_arrivals(known.select(*DRIVE_READINGS.fieldNames())), minutes)
+        append(windows.join(touched, ["user_id", "window_start"], "left_semi"), batch_id)
+
+    return (stream.filter(on_time).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).start())
 
 
@@ -179,74 +192,12 @@ def quarantine(spark: SparkSession, source: str, quarantine_table: str, clean_ta
 
 # ---------------------------------------------------------------- live driver scores
 
-SCORE_STATE = ("readings long, time_us array<long>, reading_id array<long>, speed_kmh array<double>, "
-               "speed_limit array<double>, turn_rate array<double>")
-SCORE_OUTPUT = "user_id long, readings long, last_reading_id long, last_time_us long, last_safety_score double"
-TAIL_COLUMNS = ["time_us", "reading_id", "speed_kmh", "speed_limit", "turn_rate"]
-
-
-def tail_safety(tail: pd.DataFrame) -> float | None:
-    """Safety score of the last reading of an ordered tail of up to 51 readings."""
-    speed = tail["speed_kmh"].to_numpy(dtype="float64")
-    change = np.full(len(speed), np.nan)
-    change[1:] = speed[1:] - speed[:-1]
-    window = slice(max(0, len(tail) - FREQ_ROWS), len(tail))
-    brake = np.nansum((change[window] < K.HARSH_BRAKE).astype(float))
-    accel = np.nansum((change[window] > K.HARSH_ACCEL).astype(float))
-    turn = np.nansum((tail["turn_rate"].to_numpy(dtype="float64")[window] > K.SHARP_TURN).astype(float))
-    s, lim = tail["speed_kmh"].iloc[-1], tail["speed_limit"].iloc[-1]
-    if pd.isna(s) or pd.isna(lim):
-        return None
-    if lim == 0:
-        if not s > 0:
-            return None
-        part = 1.0
-    else:
-        part = min(max(0.0, s - lim) / lim, 1.0)
-    risk = (brake / FREQ_ROWS + accel / FREQ_ROWS + turn / FREQ_ROWS + part) / 4.0
-    return 1.0 - risk
-
-
-def _update_scores(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    count, tail = 0, None
-    if state.exists:
-        saved = state.get
-        count = saved[0]
-        tail = pd.DataFrame({c: list(saved[i + 1]) for i, c in enumerate(TAIL_COLUMNS)})
-    for pdf in batches:
-        count += len(pdf)
-        rows = pdf[TAIL_COLUMNS]
-        merged = rows if tail is None or not len(tail) else pd.concat([tail, rows], ignore_index=True)
-        tail = merged.sort_values(["time_us", "reading_id"]).tail(TAIL).reset_index(drop=True)
-    tail = tail.astype({"time_us": "int64", "reading_id": "int64", "speed_kmh": "float64",
-                        "speed_limit": "float64", "turn_rate": "float64"})
-    state.update((count, *[[None if pd.isna(v) else v.item() for v in tail[c].to_numpy()] for c in TAIL_COLUMNS]))
-    last = tail.iloc[-1]
-    yield pd.DataFrame({"user_id": [key[0]], "readings": [count], "last_reading_id": [int(last["reading_id"])],
-                        "last_time_us": [int(last["time_us"])], "last_safety_score": [tail_safety(tail)]})
-
-
-def driver_scores(spark: SparkSession, source: str, table: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep every vehicle's reading count and current safety score up to date."""
-    ship_package(spark)
-    stream = reading_stream(spark, source, max_files_per_trigger)
-    readings = (stream.dropDuplicates(["reading_id"])
-                .filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-                .withColumn("turn_rate", K.norm3(F.col("gyro_x"), F.col("gyro_y"), F.col("gyro_z")))
-                .withColumn("time_us", event_micros(F.col("timestamp")))
-                .withColumn("speed_limit", F.col("speed_limit").cast("double"))
-                .select("user_id", *TAIL_COLUMNS))
-    scores = readings.groupBy("user_id").applyInPandasWithState(
-        _update_scores, SCORE_OUTPUT, SCORE_STATE, "update", "NoTimeout")
-    return (scores.writeStream.foreachBatch(keyed_batch(table)).outputMode("update")
-            .option("checkpointLocation", checkpoint).start())
-
-
-def read_scores(spark: SparkSession, table: str) -> DataFrame:
-    """The latest score row of every vehicle."""
-    latest = read_latest(spark, table, ["user_id"])
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    return latest.select("user_id", "readings", "last_reading_id",
-                         F.timestamp_add("MICROSECOND", F.col("last_time_us"), epoch).alias("last_timestamp"),
-                         "last_safety_score")
+def latest_scores(readings: DataFrame) -> DataFrame:
+    """Per vehicle: its readings, and the last one in event-time order with its safety score."""
+    known = readings.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "reading_id", "user_id", "timestamp", "speed_kmh", "speed_limit", "gyro_x", "gyro_y", "gyro_z")
+    scored = over_series(known, SCORE_SERIES, SCORE_LOOKBACK, score_columns)
+    last = F.max_by(F.struct("reading_id", "timestamp", "safety_score"), F.struct("timestamp", "reading_id"))
+    return scored.groupBy("user_id").agg(F.count(F.lit(1)).alias("readings"), last.alias("last")).select(
+        "user_id", "readings", F.col("last.reading_id").alias("last_reading_id"),
+        F.col("last.timestamp").alias("last_timestamp"), F.col("last.safety_score").alias("last_safety_score"))
