@@ -82,12 +82,13 @@ class SecretTagger:
     def tags(self, scores: np.ndarray) -> dict[int, int]:
         """The best label sequence by Viterbi, as the positions that are not outside.
 
-        Where "outside" leads by more than any change of label pairs could win back, it is
-        the best label whatever the neighbours are; the sequence falls apart there and
-        only the stretches between need decoding.
+        Where "outside" leads by more than another label could win back through its pairs
+        with any neighbours, it is the best label; the sequence falls apart there and only
+        the stretches between need decoding.
         """
         lead = scores[:, OUTSIDE] - np.maximum(scores[:, BEGIN], scores[:, INSIDE])
-        open_at = np.flatnonzero(lead <= 2 * (self.pairs.max() - self.pairs.min()))
+        between = self.pairs[:, :, None] + self.pairs[None]  # before, label, after
+        open_at = np.flatnonzero(lead <= (between - between[:, OUTSIDE:OUTSIDE + 1]).max())
         out: dict[int, int] = {}
         for run in np.split(open_at, np.flatnonzero(np.diff(open_at) > 1) + 1) if len(open_at) else ():
             best, back = self.pairs[OUTSIDE] + scores[run[0]], []
