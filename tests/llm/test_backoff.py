@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.llm.backoff import scored
 
@@ -43,3 +44,15 @@ def test_scores_match_plain_counts(spark, order):
 
 def test_empty_table(spark):
     assert scored(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_small_blocks_and_repeated_rows(spark):
+    """Counts come from all blocks, however the documents are laid out; equal identifiers are scored together."""
+    rows = [(i % 90, f"the cat number {i % 7} sat on the mat {i % 11}" if i % 10 else None) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("words", F.lit("a clashing name"))
+    one = {r.doc_id: r for r in scored(docs.coalesce(1), order=3).collect()}
+    many = {r.doc_id: r for r in scored(docs.repartition(7), order=3).collect()}
+    assert one.keys() == many.keys() == set(range(90))
+    for key, row in one.items():
+        assert row.n_words == many[key].n_words == sum(len((t or "").split()) for i, t in rows if i == key)
+        assert row.log_score == (pytest.approx(many[key].log_score) if row.n_words else None)
