@@ -1,16 +1,13 @@
-"""Benchmark passages in documents: edit distance through random-walk embeddings and bit sampling.
-
-The CGK embedding reads a word sequence with a random walk: at each step it writes the
-word it stands on, then stays or moves on, as random bits for that step and word say.
-Sequences at a small edit distance mostly fall into step again and write the same, so
-their embeddings are at a small Hamming distance, which sampled positions find: two
-sequences are candidates if all positions of one sample agree.  Item-sized windows at
-every word of a document are embedded like the items, and an exact edit distance decides.
+"""Benchmark passages in documents: exact edit distance wherever a piece of an item stands unchanged.
+
+A passage with k edited words leaves at least one of k + 1 separate pieces of its item as it
+was.  Each item is therefore cut into one piece more than it may have edits, and every word
+of a document is looked up as the start of a piece.  No passage within the limit can escape,
+wherever its edits lie.  An exact edit distance around each piece found decides.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -24,12 +21,9 @@ from roadlens.sources.tables import load_table
 
 SIMILARITY = 0.8
 MIN_WORDS = 8
-RECALL = 0.99
-AGREEMENT = 0.6  # of embedded positions, for sequences near the least similarity
-SAMPLED = 4
-WALKS = 3  # independent ones, so that an edit that throws one out of step spares the others
 BLOCK_CHARS = 20_000_000
 BATCH_WORDS = 1 << 18
+BATCH_PAIRS = 1 << 20
 
 
 def bare(word: str) -> str:
@@ -54,11 +48,15 @@ def edit_span(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return int(best[end]), int(origin[end]), end
 
 
+def allowed_edits(size: int, similarity: float) -> int:
+    """How many of ``size`` words may be edited; a product just below a whole number is that number."""
+    return int((1 - similarity) * size + 1e-6)
+
+
 class ItemIndex:
     """Items of one block of the benchmark, ready to be looked up from any document."""
 
-    def __init__(self, items: list[tuple], similarity: float, seed: int = 11):
-        self.similarity = similarity
+    def __init__(self, items: list[tuple], similarity: float):
         first: dict[tuple[str, ...], object] = {}
         for key, text in sorted(items, key=lambda r: (r[0] is None, r[0])):
             words = tuple(filter(None, map(bare, (text or "").split())))
@@ -68,67 +66,49 @@ class ItemIndex:
         self.numbers = Memo(lambda word: self.vocabulary.get(key, 0) if (key := bare(word)) else -1)
         self.keys = list(first.values())
         self.items = [np.array([self.vocabulary[w] for w in words]) for words in first]
-        random = np.random.default_rng(seed)
-        repeats = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEMENT ** SAMPLED))
+        self.distinct = [frozenset(item.tolist()) for item in self.items]
+        self.edits = np.array([allowed_edits(len(item), similarity) for item in self.items], np.int64)
         by_size = defaultdict(list)
-        for number, item in enumerate(self.items):
-            by_size[int(math.log(len(item) / MIN_WORDS, 1.3))].append(number)
-        self.classes = []
-        for numbers in by_size.values():
-            shortest = min(len(self.items[n]) for n in numbers)
-            errors = int((1 - similarity) * max(len(self.items[n]) for n in numbers))
-            # A walk of this many steps hardly ever leaves the shortest item.
-            steps = max(SAMPLED, min(int(1.4 * shortest), 96))
-            longest = max(len(self.items[n]) for n in numbers)
-            padded = np.array([np.pad(self.items[n], (0, longest + steps - len(self.items[n]))) for n in numbers])
-            flat, starts = padded.ravel(), np.arange(len(numbers)) * padded.shape[1]
-            walks = []
-            for _ in range(WALKS):
-                walk = random.integers(0, 2, (steps, len(self.vocabulary) + 1), np.uint8)
-                samples = np.array([random.choice(steps, SAMPLED, replace=False) for _ in range(-(-repeats // WALKS))])
-                factors = random.integers(1, 1 << 62, samples.shape, np.uint64) * np.uint64(2) + np.uint64(1)
-                keys = self._keys(self._embedded(flat, starts, walk), samples, factors)
-                order = np.argsort(keys, axis=1, kind="stable")
-                walks.append((walk, samples, factors, np.take_along_axis(keys, order, axis=1), np.array(numbers)[order]))
-            self.classes.append((shortest, errors, walks))
+        for number, (item, edits) in enumerate(zip(self.items, self.edits.tolist())):
+            by_size[len(item) // (edits + 1)].append(number)
+        self.pieces = {}
+        for size, numbers in by_size.items():
+            counts = self.edits[numbers] + 1
+            cut = np.concatenate([self.items[n][:size * c].reshape(c, size) for n, c in zip(numbers, counts.tolist())])
+            offsets = np.concatenate([np.arange(c) * size for c in counts.tolist()])
+            keys = self._keys(cut)
+            order = np.argsort(keys, kind="stable")
+            self.pieces[size] = (*np.unique(keys[order], return_index=True, return_counts=True),
+                                 np.repeat(numbers, counts)[order], offsets[order])
 
     @staticmethod
-    def _embedded(words: np.ndarray, starts: np.ndarray, walk: np.ndarray) -> np.ndarray:
-        """What the walk writes from each start: a row per step."""
-        at, out = starts.copy(), np.empty((len(walk), len(starts)), np.int64)
-        for step, moves in enumerate(walk):
-            out[step] = words[at]
-            at += moves[out[step]]
-        return out
+    def _keys(pieces: np.ndarray) -> np.ndarray:
+        """A 64-bit key per row of words."""
+        keys = np.zeros(len(pieces), np.uint64)
+        for column in range(pieces.shape[1]):
+            keys = keys * np.uint64(0x9E3779B97F4A7C15) + pieces[:, column].astype(np.uint64)
+        return keys
 
-    @staticmethod
-    def _keys(embedded: np.ndarray, samples: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """A key per sample and sequence."""
-        wide = embedded.astype(np.uint64)
-        keys = sum(wide[samples[:, k]] * factors[:, k, None] for k in range(samples.shape[1]))
-        return (keys ^ keys >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs of a window's start in ``words`` and an item that agree on a sample."""
-        missing = np.concatenate([[0], np.cumsum(words == 0)])
-        for shortest, errors, walks in self.classes:
-            if len(words) < shortest - errors:
+    def candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Document, item and place of each piece found.
+
+        A place is where in the document the item would start, in steps of one more than its edits.
+        """
+        for size, (known, first, count, numbers, offsets) in self.pieces.items():
+            if len(words) < size:
                 continue
-            # A match has at most this many words that no item has.
-            ends = np.minimum(np.arange(len(words)) + shortest, len(words))
-            starts = np.flatnonzero(missing[ends] - missing[:-1] <= errors)
-            padded = np.concatenate([words, np.zeros(len(walks[0][0]) + 1, np.int64)])
-            for part in range(0, len(starts), 1 << 15):
-                own = starts[part:part + (1 << 15)]
-                for walk, samples, factors, keys, numbers in walks:
-                    windows = self._keys(self._embedded(padded, own, walk), samples, factors)
-                    for found, known, item in zip(windows, keys, numbers):
-                        left = np.searchsorted(known, found)
-                        for hit in np.flatnonzero(known[np.minimum(left, len(known) - 1)] == found).tolist():
-                            at = int(left[hit])
-                            while at < len(known) and known[at] == found[hit]:
-                                yield int(own[hit]), int(item[at])
-                                at += 1
+            keys = self._keys(np.lib.stride_tricks.sliding_window_view(words, size))
+            entry = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            hits = np.flatnonzero(known[entry] == keys)
+            total = np.cumsum(count[entry[hits]])
+            cuts = np.searchsorted(total, np.arange(BATCH_PAIRS, total[-1], BATCH_PAIRS)) if len(hits) else []
+            for part in np.split(hits, cuts):
+                own = count[entry[part]]
+                at = np.repeat(part, own)
+                piece = np.arange(len(at)) + np.repeat(first[entry[part]] - np.cumsum(own) + own, own)
+                document = np.searchsorted(bounds, at, side="right") - 1
+                place = (at - bounds[document] - offsets[piece]) // (self.edits[numbers[piece]] + 1)
+                yield from dict.fromkeys(zip(document.tolist(), numbers[piece].tolist(), place.tolist()))
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
         """For documents laid end to end: (document, item) to (distance, start, end) of the best stretch.
@@ -136,19 +116,21 @@ class ItemIndex:
         ``bounds`` are the documents' starts in ``words`` and the total length.
         """
         tried, best = set(), {}
-        for start, number in self.candidates(words):
-            document = int(np.searchsorted(bounds, start, side="right")) - 1
-            item = self.items[number]
-            slack = int((1 - self.similarity) * len(item))
-            place = (document, number, start // (slack + 1))
+        for found in self.candidates(words, bounds):
+            document, number, place = found
             known = best.get((document, number))
-            if place in tried or known and (known[0] == 0 or known[1] <= start < known[2]):
+            if found in tried or known and known[0] == 0:
+                continue
+            tried.add(found)
+            item, edits = self.items[number], int(self.edits[number])
+            start = int(bounds[document]) + place * (edits + 1)
+            low = max(int(bounds[document]), start - edits)
+            high = min(int(bounds[document + 1]), start + len(item) + 2 * edits)
+            # Each word of the item that is missing here costs an edit of its own.
+            if len(self.distinct[number].difference(words[low:high].tolist())) > edits:
                 continue
-            tried.add(place)
-            low = max(int(bounds[document]), start - 2 * slack - 1)
-            high = min(int(bounds[document + 1]), start + len(item) + 2 * slack + 1)
             distance, first, last = edit_span(item, words[low:high])
-            if distance <= slack and (known is None or distance < known[0]):
+            if distance <= edits and (known is None or distance < known[0]):
                 best[document, number] = distance, low + first, low + last
         return best
 

@@ -242,6 +242,23 @@ def test_edited_passages_are_found(spark, empty):
     assert decontaminate.leaked_passages(table(spark, texts[:3]), benchmark.limit(0)).count() == 0
 
 
+def test_every_passage_within_the_limit_is_found():
+    draw = random.Random(10)
+    words = ["".join(draw.choices("aeioulmnrst", k=6)) for _ in range(3000)]
+    items = [draw.choices(words, k=size) for size in [*range(8, 60), 300, 1000]]
+    index = decontaminate.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)], 0.8)
+    for number, item in enumerate(items):
+        edits = len(item) // 5
+        spread = list(item)
+        for at in sorted(draw.sample(range(len(item)), edits), reverse=True):
+            spread[at:at + 1] = draw.choice([[], ["changed"], [spread[at], "added"]])
+        even = [w if i % 5 != 4 else "changed" for i, w in enumerate(item)]
+        for passage in (item, spread, even, ["changed"] * edits + item[edits:], item[edits:], item[:len(item) - edits]):
+            text = [*draw.choices(words, k=50), *passage, *draw.choices(words, k=50)]
+            found = index.matches(np.array([index.numbers[w] for w in text]), np.array([0, len(text)]))
+            assert (0, number) in found and found[0, number][0] <= edits, (len(item), passage)
+
+
 def test_edit_span_is_exact():
     draw = np.random.default_rng(9)
     for _ in range(300):
