@@ -13,7 +13,7 @@ from roadlens.llm.common import saved
 from roadlens.sources.tables import load_table
 
 MAX_SHARE = 0.05
-MIN_PAGES = 10
+MIN_PAGES = 3  # on fewer, a share can't tell a menu from a page that stands there twice
 
 
 def _keys(text: Column) -> Column:
@@ -25,7 +25,7 @@ def boilerplate(pages: DataFrame, host_col: str = "source", text_col: str = "tex
                 min_pages: int = MIN_PAGES) -> DataFrame:
     """Per ``host``: ``n_pages`` and ``lines``, the keys of lines on over ``max_share`` of its pages.
 
-    A line must also stand on ``min_pages`` pages, so that a host of a few pages keeps its text.
+    A line must also stand on ``min_pages`` pages: on a small host, a single page is over any share.
     """
     pages = pages.select(F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
                          F.col(text_col).cast("string").alias("text"))

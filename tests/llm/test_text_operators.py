@@ -172,6 +172,12 @@ def test_lines_over_the_share_go(spark, odd, empty):
     assert line_dedup.without_boilerplate(odd).count() == odd.count() and line_dedup.without_boilerplate(empty).count() == 0
 
 
+def test_a_small_host_loses_its_menu(spark):
+    texts = [f"menu\nown {i}\n{'twice' if i < 2 else i}" for i in range(5)]
+    rows = {r.row.doc_id: r.text for r in line_dedup.without_boilerplate(table(spark, texts)).collect()}
+    assert rows == {i: f"own {i}\n{'twice' if i < 2 else i}" for i in range(5)}
+
+
 def test_pattern_spans():
     key = "AKIA" + "Z9" * 8
     text = f'é Password: "abc123" token=short secret = abc {key} {"ab" * 12} {"ab" * 11}'
