@@ -2,7 +2,8 @@
 
 Each page scores its containers by how much of the page's prose they hold and how little
 else.  A container is known by its path of tags and classes without numbers.  Spark adds up
-the scores of a host's pages, and every page is read again with its host's winning path.
+the scores of a host's pages.  A page gives the text at its host's winning path, unless
+another of its containers scores clearly better, as on a host with several templates.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ ASIDE_WORDS = frozenset(
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
 BOUNDS = frozenset("ul ol dl table body article section div main".split())
+NEAR = 0.8  # of its best container's score, for a page to follow its host
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -167,8 +169,8 @@ def host_of(url_col: str):
 def extracted(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` without their HTML, as a struct ``row``, with the main ``text`` of each whole page.
 
-    Blocks stand in page order with an empty line between them.  A page without a container
-    at its host's path gives the text of its own best one.  Pages without text, null ones
+    Blocks stand in page order with an empty line between them.  A page whose container
+    at its host's path scores under ``NEAR`` of its own best one gives the text of the latter.  Pages without text, null ones
     included, give an empty string; pages without a host vote together.
     """
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != html_col], F.lit(True).alias("_")).alias("row"),
@@ -186,11 +188,12 @@ def extracted(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     votes = read.select("host", F.explode("scores").alias("path", "score")).groupBy("host", "path").agg(
         F.round(F.sum("score"), 6).alias("score"))
     winners = saved(votes.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")), "host-paths")
-    below = lambda path: F.transform(F.filter("blocks", lambda b: F.startswith(b["path"], F.concat(path, F.lit("/")))),
-                                     lambda b: b["text"])
-    return (read.join(winners, "host", "left").select("row", "blocks", "own", below(F.col("path")).alias("agreed"))
-            .select("row", F.coalesce(F.array_join(F.when(F.size("agreed") > 0, F.col("agreed")).otherwise(
-                below(F.col("own"))), "\n\n"), F.lit("")).alias("text")))
+    follows = F.col("own").isNull() | (F.element_at("scores", F.col("path")) >= NEAR * F.element_at("scores", F.col("own")))
+    chosen = F.concat(F.when(follows, F.col("path")).otherwise(F.col("own")), F.lit("/"))
+    return (read.join(winners, "host", "left").select("row", "blocks", chosen.alias("chosen"))
+            .select("row", F.coalesce(F.array_join(F.transform(
+                F.filter("blocks", lambda b: F.startswith(b["path"], F.col("chosen"))), lambda b: b["text"]), "\n\n"),
+                F.lit("")).alias("text")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -223,6 +223,16 @@ def test_main_text_of_a_host(spark):
     assert len(set(found[i] for i in range(5))) == 1 and found[6] == found[7] == ""
 
 
+def test_main_text_of_a_host_with_two_templates(spark):
+    article = "A sentence of the article that goes on for a while. " * 20
+    foot = f"<footer>{'Terms and addresses. ' * 40}</footer></body>"
+    usual = f'<body><div class="content"><p>{article}</p></div>{foot}'
+    other = f'<body><div class="content"><p>A teaser.</p></div><div class="story"><p>{article}</p></div>{foot}'
+    rows = [(i, f"{site}{i}", usual if i % 5 else other) for site in ("https://site.example/", "") for i in range(10)]
+    found = main_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 20 and all(r.text == article.strip() for r in found)
+
+
 def test_edited_passages_are_found(spark, empty):
     draw = random.Random(8)
     words = ["".join(draw.choices("aeioulmnrst", k=draw.randint(2, 9))) for _ in range(3000)]
