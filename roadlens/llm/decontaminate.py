@@ -20,7 +20,12 @@ from roadlens.llm.common import Memo, arrow_schema, batches, map_batches, saved,
 from roadlens.sources.tables import load_table
 
 SIMILARITY = 0.8
-MIN_WORDS = 8
+MIN_WORDS = 8  # for edits: in a shorter item, one changed word can make another sentence
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces.
+UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+            "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 BLOCK_CHARS = 20_000_000
 BATCH_WORDS = 1 << 18
 BATCH_PAIRS = 1 << 20
@@ -32,6 +37,11 @@ def bare(word: str) -> str:
     return word.lower() if word.isalnum() else "".join(filter(str.isalnum, word.lower()))
 
 
+def words_of(text: str) -> list[str]:
+    """A text's words between white space; in scripts without spaces, each character is one."""
+    return text.split() if text.isascii() or not HAS_UNSPACED.search(text) else WORD.findall(text)
+
+
 def edit_span(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     """Least edit distance of ``item`` to any stretch of ``words``, with that stretch's start and end."""
     columns = np.arange(len(words) + 1)
@@ -50,7 +60,7 @@ def edit_span(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
 
 def allowed_edits(size: int, similarity: float) -> int:
     """How many of ``size`` words may be edited; a product just below a whole number is that number."""
-    return int((1 - similarity) * size + 1e-6)
+    return int((1 - similarity) * size + 1e-6) if size >= MIN_WORDS else 0
 
 
 class ItemIndex:
@@ -59,8 +69,8 @@ class ItemIndex:
     def __init__(self, items: list[tuple], similarity: float):
         first: dict[tuple[str, ...], object] = {}
         for key, text in sorted(items, key=lambda r: (r[0] is None, r[0])):
-            words = tuple(filter(None, map(bare, (text or "").split())))
-            if len(words) >= MIN_WORDS:
+            words = tuple(filter(None, map(bare, words_of(text or ""))))
+            if words:
                 first.setdefault(words, key)
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for words in first for w in words}), 1)}
         self.numbers = Memo(lambda word: self.vocabulary.get(key, 0) if (key := bare(word)) else -1)
@@ -164,9 +174,11 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     Returns a row per document and item: ``doc_id``, ``text_key`` (a hash of the text),
     ``item_id``, ``distance`` (in words) and ``start`` and ``end`` (code points).  Case and
     marks do not count.  Items of equal words count as the one with the smallest
-    identifier; items under eight words can't be told from ordinary text and are left out.
-    Null and empty texts hold nothing.  A benchmark larger than ``block_chars`` characters
-    is looked up a block at a time, with one pass over the documents for each.
+    identifier.  Items under eight words are found only unedited, but wherever they stand, so
+    an item of one common word is in most documents.  In scripts without spaces, each
+    character counts as a word.  Null and empty texts hold nothing.  A benchmark larger than
+    ``block_chars`` characters is looked up a block at a time, with one pass over the
+    documents for each.
     """
     schema = (f"doc_id {docs.schema[id_col].dataType.simpleString()}, text_key long, "
               f"item_id {benchmark.schema[item_id_col].dataType.simpleString()}, distance int, start long, end long")
@@ -186,14 +198,14 @@ def _found(parts: Iterable[pa.RecordBatch], index: ItemIndex) -> Iterator[tuple]
         bounds = np.concatenate([[0], np.cumsum([len(h[3]) for h in held])])
         for (document, item), (distance, start, end) in sorted(index.matches(words, bounds).items()):
             key, text_key, text, _ = held[document]
-            places = [m.span() for m in re.finditer(r"\S+", text) if bare(m[0])]
+            places = [m.span() for m in WORD.finditer(text) if bare(m[0])]
             first, last = start - int(bounds[document]), end - int(bounds[document])
             yield key, text_key, index.keys[item], distance, places[first][0], places[last - 1][1]
 
     held, count = [], 0
     for part in parts:
         for key, text_key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), texts_of(part.column(2))):
-            words = (text or "").split()
+            words = words_of(text or "")
             own = np.fromiter(map(index.numbers.__getitem__, words), np.int64, len(words))
             held.append((key, text_key, text, own[own >= 0]))
             count += len(own)

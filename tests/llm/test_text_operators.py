@@ -275,6 +275,15 @@ def test_every_passage_within_the_limit_is_found():
             assert (0, number) in found and found[0, number][0] <= edits, (len(item), passage)
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Who wrote Emma?", "水的沸点是多少", "世界上最高的山峰叫什么名字"]
+    texts = ["so who wrote Emma, then", "who really wrote Emma", "问题：水的沸点是多少？", "水的冰点是多少", "a 世界上最高的山峰叫什么名称 b"]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontaminate.leaked_passages(table(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.distance, texts[r.doc_id][r.start:r.end]) for r in found} == {
+        (0, 0, 0, "who wrote Emma,"), (2, 1, 0, items[1]), (4, 2, 1, "世界上最高的山峰叫什么名")}
+
+
 def test_edit_span_is_exact():
     draw = np.random.default_rng(9)
     for _ in range(300):
