@@ -4,6 +4,10 @@ A document is the mean embedding of its words' hashed letter n-grams; a linear l
 it into one score per language.  Training is plain stochastic gradient descent in numpy on
 a bounded sample of labelled documents.  A temperature fitted on documents held back from
 training makes the scores probabilities, and texts below a confidence are rejected.
+
+Those probabilities only compare the known languages, so a text in another one can look
+certain.  A text must therefore also fit: its n-grams must be clearly commoner in the language
+found than by chance, by a limit from the held-back documents.  This works for one language too.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ BUCKETS = 1 << 14
 DIMENSIONS = 16
 SAMPLE_DOCUMENTS = 2000
 MIN_CONFIDENCE = 0.35
+FIT_SPREAD = 4.0  # two standard deviations of a single n-gram's fit: a few n-grams prove little
 UNKNOWN = "und"
 
 
@@ -75,30 +80,41 @@ _TABLES: dict[int, _WordTable] = {}
 
 @dataclass
 class LanguageModel:
-    """``scores`` holds each subword bucket's share in every language's score."""
+    """``scores`` holds each subword bucket's share in every language's score.
+
+    ``common`` holds the logarithm of how much commoner than chance each bucket is in every
+    language; a text's mean of it is its fit.
+    """
 
     languages: list[str]
     scores: np.ndarray
     bias: np.ndarray
+    common: np.ndarray
     temperature: float = 1.0
     min_confidence: float = MIN_CONFIDENCE
+    min_fit: float = 0.0
 
     def word_table(self) -> _WordTable:
         """This process's table of word scores, kept for as long as it works with the same model."""
-        key = zlib.crc32(self.scores.tobytes())
+        key = zlib.crc32(self.common.tobytes(), zlib.crc32(self.scores.tobytes()))
         if key not in _TABLES:
             _TABLES.clear()
-            _TABLES[key] = _WordTable(self.scores)
+            _TABLES[key] = _WordTable(np.column_stack([self.scores, self.common]))
         return _TABLES[key]
 
-    def predict(self, text: str | None, table: _WordTable) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 without letters or languages."""
+    def predict(self, text: str | None, table: _WordTable) -> tuple[str, float, bool]:
+        """The likeliest language, its probability, and whether the text is rejected.
+
+        Without letters or languages, these are ``und``, 0 and true.
+        """
         *sums, count = table.total((text or "").split())
         if not count or not self.languages:
-            return UNKNOWN, 0.0
-        chances = softmax((np.array(sums) / count + self.bias) / self.temperature)
+            return UNKNOWN, 0.0, True
+        scores, fits = np.array(sums).reshape(2, -1) / count
+        chances = softmax((scores + self.bias) / self.temperature)
         best = int(chances.argmax())
-        return self.languages[best], float(chances[best])
+        rejected = chances[best] < self.min_confidence or fits[best] + FIT_SPREAD / count ** 0.5 < self.min_fit
+        return self.languages[best], float(chances[best]), bool(rejected)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -131,7 +147,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     totals = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
     languages = sorted(totals)
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), np.zeros((BUCKETS, 0)))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, sample / len(languages) / totals[lang])])
     drawn = labelled.filter(draw < share[F.col(lang_col)]).select(lang_col, F.col(text_col).cast("string"))
@@ -140,7 +156,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     rows = map_batches(drawn, lambda parts: _features(parts, arrow), schema).collect()
     rows = sorted(rows, key=lambda r: (zlib.crc32(bytes(r[1])), r[0]))  # the same order on any cluster
     if not rows:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), np.zeros((BUCKETS, 0)))
     sparse = [(np.frombuffer(r[1], np.uint16), np.frombuffer(r[2], np.float16)) for r in rows]
     return fit(sparse, np.array([languages.index(r[0]) for r in rows]), languages, epochs, seed)
 
@@ -154,7 +170,7 @@ def _dense(sparse: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
 
 def fit(sparse: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: list[str],
         epochs: int, seed: int, rate: float = 4.0, batch: int = 32) -> LanguageModel:
-    """Stochastic gradient descent on four documents of five; the fifth sets the temperature."""
+    """Stochastic gradient descent on four documents of five; the fifth sets the temperature and limits."""
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.3, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights = np.zeros((DIMENSIONS, len(languages)), np.float32)
@@ -175,12 +191,21 @@ def fit(sparse: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languag
             weights -= step * means.T @ wrong
             bias -= step * 0.1 * wrong.sum(axis=0)
             embeddings -= 10 * step * shares.T @ back
-    model = LanguageModel(languages, embeddings @ weights, bias.astype(np.float64))
+    shares = np.zeros((BUCKETS, len(languages)))
+    for i in used:
+        shares[sparse[i][0], labels[i]] += sparse[i][1]
+    shares /= np.maximum(shares.sum(axis=0), 1)
+    common = np.log(0.9 * BUCKETS * shares + 0.1)
+    model = LanguageModel(languages, embeddings @ weights, bias.astype(np.float64), common)
     return calibrated(model, [sparse[i] for i in np.flatnonzero(held_back)], labels[held_back])
 
 
 def calibrated(model: LanguageModel, sparse: list, labels: np.ndarray) -> LanguageModel:
-    """Fit the temperature by likelihood; lower the confidence if right answers would be rejected."""
+    """Fit the temperature by likelihood; set the limits so that no right answer would be rejected.
+
+    The least fit is at most a third of the usual one, so that short texts and texts in two
+    known languages stay.
+    """
     if not len(labels):
         return model
     logits = np.array([s.astype(np.float64) @ model.scores[b] for b, s in sparse]) + model.bias
@@ -191,6 +216,8 @@ def calibrated(model: LanguageModel, sparse: list, labels: np.ndarray) -> Langua
     right = chances.argmax(axis=1) == labels
     if right.any():
         model.min_confidence = min(model.min_confidence, float(chances.max(axis=1)[right].min()))
+        fits = np.array([s.astype(np.float64) @ model.common[b, k] for (b, s), k in zip(sparse, labels)])[right]
+        model.min_fit = float(min(fits.min(), np.median(fits) / 3))
     return model
 
 
@@ -207,10 +234,9 @@ def identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") ->
         table = model.word_table()
         for part in parts:
             found = [model.predict(text, table) for text in texts_of(part.column(1))]
-            rejected = [lang == UNKNOWN or score < model.min_confidence for lang, score in found]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), part.column(1), pa.array([f[0] for f in found], pa.string()),
-                 pa.array([f[1] for f in found], pa.float64()), pa.array(rejected, pa.bool_())], schema=arrow)
+                 pa.array([f[1] for f in found], pa.float64()), pa.array([f[2] for f in found], pa.bool_())], schema=arrow)
 
     return map_batches(rows, mapped, schema)
 

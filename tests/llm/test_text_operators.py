@@ -164,6 +164,20 @@ def test_languages_of_held_out_documents(spark, empty):
     assert language.in_known_language(spark, empty).count() == 0
 
 
+@pytest.mark.parametrize("known", [["en"], ["en", "de"], ["en", "de", "es"]])
+def test_texts_in_an_unknown_language_are_rejected(spark, known):
+    draw = random.Random(11)
+    sounds = {"en": ["the", "ing", "wh", "ou"], "de": ["sch", "ung", "ü", "ei"], "es": ["ción", "ñ", "ll", "os"],
+              "fr": ["eau", "qu", "é", "ment"]}
+    rows = [(i, " ".join("".join(draw.choices(sounds[lang], k=3)) for _ in range(20)), lang)
+            for i, lang in enumerate(draw.choices(list(sounds), k=600))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs.filter(F.col("lang").isin(known) & ~language.held_out()))
+    found = language.identified(docs.filter(language.held_out()), model).collect()
+    wrong = [r for r in found if r.rejected != (r.row.lang not in known)]
+    assert len(found) > 150 and len(wrong) <= 0.02 * len(found)
+
+
 def test_lines_over_the_share_go(spark, odd, empty):
     texts = [f"menu\nown {i}\n\n{'rare' if i < 2 else 'x' + str(i)}" for i in range(40)] + [None]
     rows = {r.row.doc_id: r for r in line_dedup.without_boilerplate(table(spark, texts)).collect()}
