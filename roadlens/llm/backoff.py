@@ -149,7 +149,7 @@ def _scored(rows: pa.Table, schema: pa.Schema, order: int, parts: int, total: in
     return pa.table([own["ids"].values, pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], schema=schema)
 
 
-def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 2,
+def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3,
            min_count: int = MIN_COUNT, backoff: float = BACKOFF) -> DataFrame:
     """Every document's ``n_words`` and ``log_score``, the mean natural logarithm of its words' scores.
 
@@ -179,5 +179,5 @@ def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", orde
 
 
 def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How predictable each document's words are from the bigrams of all documents."""
+    """How predictable each document's words are from the trigrams of all documents."""
     return scored(load_table(spark, data_dir, "documents"))

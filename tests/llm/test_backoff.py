@@ -42,6 +42,13 @@ def test_scores_match_plain_counts(spark, order):
         assert found[key] == (pytest.approx(value) if value is not None else None)
 
 
+def test_two_words_of_context_count_by_default(spark):
+    texts = {1: "a b c", 2: "a b c", 3: "x b d", 4: "x b d", 5: "a b d"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.log_score for r in scored(docs).collect()}
+    assert found == pytest.approx(plain_scores(texts, 3)) and found != pytest.approx(plain_scores(texts, 2))
+
+
 def test_empty_table(spark):
     assert scored(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
