@@ -14,14 +14,14 @@ from roadlens.session import fresh_path, ship_package
 OUTPUT_CHARS = 16_000_000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Cuts the lineage with a copy that outlives any executor, so that values computed in
     Python are computed once and later joins know their size.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
