@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 GRID = 1000
 ACCURACY = 10000
 MAX_BRACKET = 1_000_000
+SHARE_UNIT = 1_000_000
 COLUMN, VALUE, TARGET = "_qcol", "_qval", "_qt"
 
 
@@ -66,11 +67,16 @@ def _bracket(sketch: Column, rows: Column, local_rank: Column, low: Column, high
     return new_low, new_high
 
 
-def _targets(probs: Sequence[float]) -> Column:
+def _targets(probs: Sequence[float], actual: bool) -> Column:
     """Array of (target index, rank) for each prob's floor and ceil position."""
     n1 = F.col("_n") - 1
     items = []
     for i, p in enumerate(probs):
+        if actual:
+            share = round(p * SHARE_UNIT)  # whole numbers: the smallest rank with a share of p at or below it
+            rank = F.call_function("div", F.col("_n") * share + (SHARE_UNIT - 1), F.lit(SHARE_UNIT).cast("long")) - 1
+            items.append(F.struct(F.lit(2 * i).alias(TARGET), F.greatest(rank, F.lit(0)).cast("long").alias("r")))
+            continue
         pos = n1.cast("double") * F.lit(float(p))
         items += [F.struct(F.lit(2 * i).alias(TARGET), F.floor(pos).cast("long").alias("r")),
                   F.struct(F.lit(2 * i + 1).alias(TARGET), F.ceil(pos).cast("long").alias("r"))]
@@ -187,11 +193,13 @@ def _widen(cand: DataFrame) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    groups: Sequence[str] = (), held: list[DataFrame] | None = None) -> DataFrame:
+                    groups: Sequence[str] = (), held: list[DataFrame] | None = None,
+                    actual: bool = False) -> DataFrame:
     """Exact interpolated quantiles of each column (per group when ``groups`` is given).
 
     Returns ``(*groups, column_name, n, q)`` with ``q`` the array of quantiles in
-    ``probs`` order; a (group, column) without values has no row.  The small per-key
+    ``probs`` order; a (group, column) without values has no row.  With ``actual``, a
+    quantile is the smallest value with at least that share of the values at or below it.  The small per-key
     tables it persists are appended to ``held`` when given, so a caller that has
     collected the result can release them.
     """
@@ -205,7 +213,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     values = long_values(keyed, columns, [*flags, *inner])
     base = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), _sketch(F.col(VALUE)).alias("_s"))
     none = F.lit(None).cast("double")
-    cand = base.select(*keys, "_n", "_s", F.explode(_targets(probs)).alias("_t")).select(
+    cand = base.select(*keys, "_n", "_s", F.explode(_targets(probs, actual)).alias("_t")).select(
         *keys, "_n", "_s", F.col(f"_t.{TARGET}").alias(TARGET), F.col("_t.r").alias("r"))
     new_lo, new_hi = _bracket(F.col("_s"), F.col("_n").cast("double"), F.col("r").cast("double"), none, none)
     cand = _hold(held, cand.select(*keys, TARGET, "r", "_n", F.lit(0).cast("long").alias("below"),
@@ -231,8 +239,11 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                                        F.map_from_entries(F.collect_list(F.struct(TARGET, "_val"))).alias("_m"))
     quant = []
     for i, p in enumerate(probs):
-        pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
         lo_v = F.try_element_at(F.col("_m"), F.lit(2 * i))
+        if actual:
+            quant.append(lo_v)
+            continue
+        pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
         hi_v = F.try_element_at(F.col("_m"), F.lit(2 * i + 1))
         lower, higher = F.floor(pos), F.ceil(pos)
         quant.append(F.when(lower == higher, lo_v).otherwise((higher - pos) * lo_v + (pos - lower) * hi_v))
@@ -242,13 +253,15 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                           "n", F.array(*quant).alias("q"))
 
 
-def quantile_dict(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list]:
+def quantile_dict(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                  actual: bool = False) -> dict[str, list]:
     """``{column: [quantile per prob]}`` over the whole frame; ``None``s for an empty column."""
     if not columns:
         return {}
     held: list[DataFrame] = []
     try:
-        rows = {r["column_name"]: list(r["q"]) for r in exact_quantiles(df, columns, probs, held=held).collect()}
+        rows = {r["column_name"]: list(r["q"]) for r in exact_quantiles(
+            df, columns, probs, held=held, actual=actual).collect()}
     finally:
         for table in held:
             table.unpersist()

@@ -16,6 +16,12 @@ table) would become one giant task.  Instead:
    inside one block.  Windows then run on ``partitionBy(vehicle, block)`` - bounded groups
    however skewed the vehicles are - and the copies are dropped afterwards.
 
+A series that spans the whole table has no chunks: its rows are sorted in ranges, and a
+range's rows start where those before it end.
+
+Sessions are added up within each block; a session that crosses into the next block is put
+together from its parts.
+
 Forward fill has no bound on how far back it reaches, so it fills inside each block and
 takes the rest from a small per-block table of last seen values.
 """
@@ -40,8 +46,8 @@ class Series:
     """How rows form ordered series.
 
     ``entity`` names the series key (``None``: the whole table is one series).  Rows are
-    ordered by the ``prefix`` columns, then ``time``, then the ``tiebreak`` columns, all
-    ascending with nulls last; together they should make the order unique (rows tied on
+    ordered by the ``prefix`` columns (of whole-table series), then ``time``, then the
+    ``tiebreak`` columns, all ascending with nulls last; together they should make the order unique (rows tied on
     all of them must be interchangeable).  ``time`` is a timestamp cut into
     ``chunk_seconds`` buckets, or - with ``numeric_shift`` set - an integral order key
     cut by dropping its low ``numeric_shift`` bits.  ``chunk_seconds``, ``numeric_shift``
@@ -99,17 +105,13 @@ def _chunk(df: DataFrame, spec: Series) -> Column:
     else:
         bucket = F.floor(event_micros(t) / (spec.chunk_seconds * 1_000_000))
     bucket = F.when(t.isNull(), _null_time_chunk(df, spec)).otherwise(bucket)
-    if not spec.prefix:
-        return bucket
-    # Prefix columns lead the order (nulls last), so they lead the chunk key as well.
-    fields = []
-    for i, c in enumerate(spec.prefix):
-        fields += [F.col(c).isNull().alias(f"n{i}"), F.coalesce(F.col(c), F.lit(0).cast("long")).alias(f"v{i}")]
-    return F.struct(*fields, bucket.alias("b"))
+    return bucket
 
 
 def with_positions(df: DataFrame, spec: Series) -> DataFrame:
     """Add the exact 0-based position of each row in its series, plus the entity helpers."""
+    if spec.entity is None:
+        return _table_positions(df, spec)
     keyed = _with_entity(df, spec).withColumn(CHUNK, _chunk(df, spec))
     part = [ENT_NULL, ENT_KEY]
     counts = keyed.groupBy(*part, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
@@ -121,6 +123,25 @@ def with_positions(df: DataFrame, spec: Series) -> DataFrame:
             .drop("_start", CHUNK))
 
 
+def _table_positions(df: DataFrame, spec: Series) -> DataFrame:
+    """Positions in a series that spans the whole table, from counts per range of its order.
+
+    The rows are sorted in ranges of nearly equal size, one per partition, and checkpointed, so
+    that both the counts and the rows' places come from the same ranges.
+    """
+    ranges = (_with_entity(df, spec).repartitionByRange(*spec.order()).sortWithinPartitions(*spec.order())
+              .checkpoint(eager=True))
+    # The identifier holds the partition in its upper bits and the row's place in the lower 33.
+    placed = ranges.withColumn("_place", F.monotonically_increasing_id()).withColumn(
+        "_range", F.shiftright("_place", 33))
+    counts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # over a row per partition
+    starts = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_place").bitwiseAND((1 << 33) - 1)
+    return (placed.join(F.broadcast(starts), "_range").withColumn(POS, F.col("_start") + place)
+            .drop("_place", "_range", "_start"))
+
+
 def block_window(spec: Series) -> WindowSpec:
     """Window over one block of one series, in series order."""
     return Window.partitionBy(ENT_NULL, ENT_KEY, BLOCK).orderBy(POS)
@@ -181,3 +202,32 @@ def forward_fill(df: DataFrame, spec: Series, columns: Sequence[str],
         for c in columns})
     helpers = [f"_in_{c}" for c in columns] + [f"_carry_{c}" for c in columns]
     return out.drop(*helpers, *HELPERS)
+
+
+def sessions(df: DataFrame, spec: Series, gap_seconds: float, totals: dict[str, Column],
+             previous: Sequence[str] = ()) -> DataFrame:
+    """Cut each series where more than ``gap_seconds`` pass between two rows; a row per session.
+
+    Returns the series key, ``session`` (from 1 in each series), ``start`` and ``end`` times,
+    ``rows``, and the sum of each of ``totals``, which may use ``previous_<column>``: the
+    value in the session's previous row, null in its first.  Rows need a time value.
+    """
+    def steps(frame: DataFrame, w: WindowSpec) -> DataFrame:
+        passed = event_micros(F.col(spec.time)) - event_micros(F.lag(spec.time).over(w))
+        frame = frame.withColumn("_starts", F.coalesce(passed > gap_seconds * 1_000_000, F.lit(True)))
+        own_start = (F.col("_starts") & (F.col(BLOCK) == F.col(OWN))).cast("long")
+        return frame.withColumns({
+            "_in_block": F.sum(own_start).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            **{f"previous_{c}": F.when(~F.col("_starts"), F.lag(c).over(w)) for c in previous}})
+
+    rows = over_series(df, spec, 1, steps, keep_position=True)
+    key = [spec.entity] if spec.entity else []
+    parts = rows.groupBy(*key, F.floor(F.col(POS) / spec.block_rows).alias(BLOCK), "_in_block").agg(
+        F.min(spec.time).alias("start"), F.max(spec.time).alias("end"), F.count(F.lit(1)).alias("rows"),
+        *[F.sum(total).alias(name) for name, total in totals.items()])
+    # A block's rows before its first start go on with the last session of the blocks before.
+    so_far = Window.partitionBy(*key).orderBy(BLOCK, "_in_block")
+    numbered = parts.withColumn("session", F.sum((F.col("_in_block") > 0).cast("long")).over(so_far))
+    return numbered.groupBy(*key, "session").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("rows").alias("rows"),
+        *[F.sum(name).alias(name) for name in totals])

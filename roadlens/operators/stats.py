@@ -215,3 +215,53 @@ def histogram(df: DataFrame, column: str, bins: int, spark) -> DataFrame:
         F.when(F.col("bin") == bins, F.lit(hi)).otherwise(lower(F.col("bin") + 1)).alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
     return out.orderBy("bin")
+
+
+def histograms(df: DataFrame, bounds: dict[str, tuple[float, float]], bins: int) -> DataFrame:
+    """``column_name`` and ``histogram``: counts of ``bins`` equal-width bins of every column, in one pass.
+
+    ``bounds`` gives each column's least and greatest value.  A bin holds its lower edge, the
+    last one both; a constant column spans its value +/- 0.5.  Nulls are in no bin.
+    """
+    spans = {c: (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi) for c, (lo, hi) in bounds.items()}
+    names = F.array(*[F.lit(c) for c in spans])
+    places = [F.when(F.col(c).isNotNull(),
+                     F.least(F.floor((F.col(c).cast("double") - lo) / ((hi - lo) / bins)), F.lit(bins - 1)))
+              for c, (lo, hi) in spans.items()]
+    counts = (df.select(F.posexplode(F.array(*places)).alias("column", "bin")).filter(F.col("bin").isNotNull())
+              .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("n")))
+    by_bin = F.map_from_entries(F.collect_list(F.struct(F.col("bin").cast("int"), "n")))  # at most a row per bin
+    filled = F.transform(F.sequence(F.lit(0), F.lit(bins - 1)),
+                         lambda b: F.coalesce(F.try_element_at(F.col("by_bin"), b), F.lit(0)))
+    return counts.groupBy("column").agg(by_bin.alias("by_bin")).select(
+        F.element_at(names, F.col("column") + 1).alias("column_name"), filled.alias("histogram"))
+
+
+def stability_index(before: DataFrame, after: DataFrame, columns: Sequence[str], edges: dict[str, list[float]],
+                    least_share: float = 1e-4) -> DataFrame:
+    """``column_name`` and ``psi``: how far each column's shares per bin moved from ``before`` to ``after``.
+
+    A column's bins reach up to and including each of its ``edges``, then beyond the last
+    one; nulls are a bin of their own.  Shares below ``least_share`` count as that.
+    """
+    n_before, n_after = before.count(), after.count()
+
+    def binned(df: DataFrame, is_after: int) -> DataFrame:
+        places = [F.when(F.col(c).isNull(), F.lit(-1)).otherwise(_edges_below(F.col(c), edges[c])) for c in columns]
+        return df.select(F.posexplode(F.array(*places)).alias("column", "bin"), F.lit(is_after).alias("after"))
+
+    counts = binned(before, 0).unionByName(binned(after, 1)).groupBy("column", "bin").agg(
+        F.sum(1 - F.col("after")).alias("before"), F.sum("after").alias("after"))
+    p, q = (F.greatest(F.col(c) / F.lit(float(max(n, 1))), F.lit(least_share))
+            for c, n in (("before", n_before), ("after", n_after)))
+    names = F.array(*[F.lit(c) for c in columns])
+    return counts.groupBy("column").agg(F.sum((q - p) * F.log(q / p)).alias("psi")).select(
+        F.element_at(names, F.col("column") + 1).alias("column_name"), "psi")
+
+
+def _edges_below(x: Column, edges: Sequence[float]) -> Column:
+    """How many of the ascending ``edges`` lie below ``x``."""
+    below = F.lit(0)
+    for edge in edges:
+        below = below + (x > edge).cast("int")
+    return below

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlens.functions import kinematics as K
 from roadlens.operators import stats as S
-from roadlens.sources.schemas import POLICY_FEATURES
+from roadlens.operators.quantiles import quantile_dict
+from roadlens.sources.schemas import POLICY_FEATURES, TABLES
 from roadlens.sources.tables import load_table
 
 LABEL = "target"
@@ -356,3 +358,78 @@ def sample_fixed(spark: SparkSession, data_dir: str, n: int = 5000, seed: int =
     """
     from roadlens.operators.sampling import hash_sample
     return hash_sample(_policy(spark, data_dir), n, seed, key=("id",))
+
+
+# ---------------------------------------------------------------- sensor feeds
+
+SENSOR_FEEDS = ("gps_fixes", "accel_samples", "speed_samples")
+
+
+def sensor_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, mean, sample std, min, exact quartiles and max of every measured column of the sensor feeds."""
+    out = None
+    for feed in SENSOR_FEEDS:
+        df = load_table(spark, data_dir, feed)
+        found = S.describe(df, S.numeric_columns(df, exclude=["user_id"])).select(F.lit(feed).alias("feed"), "*")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def _feed_columns(feed: str) -> list[str]:
+    return [f.name for f in TABLES[feed].fields if isinstance(f.dataType, T.NumericType) and f.name != "user_id"]
+
+
+def _feed_stats_sql(feed: str, c: str, source: str = "") -> str:
+    return (f"SELECT '{feed}' AS feed, '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, "
+            f"stddev_samp({c}) AS std, CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q25, "
+            f"quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max "
+            f"FROM {source or feed}")
+
+
+SENSOR_DESCRIBE_SQL = _union_sql([_feed_stats_sql(feed, c) for feed in SENSOR_FEEDS for c in _feed_columns(feed)])
+
+
+def sensor_feed_profile(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """``sensor_describe`` with total acceleration, and a histogram of every column from its least to its greatest value.
+
+    Besides the quartiles, a feed is read twice: once for all columns' statistics, once for their histograms.
+    """
+    out = None
+    for feed in SENSOR_FEEDS:
+        df = load_table(spark, data_dir, feed)
+        if feed == "accel_samples":
+            df = df.withColumn("total_acceleration",
+                               K.total_acceleration(F.col("acc_x"), F.col("acc_y"), F.col("acc_z")))
+        rows = S.describe(df, S.numeric_columns(df, exclude=["user_id"])).collect()  # a row per column
+        stats = spark.createDataFrame(rows, "column_name string, count long, mean double, std double, min double, "
+                                            "q25 double, q50 double, q75 double, max double")
+        bounds = {r["column_name"]: (r["min"], r["max"]) for r in rows if r["count"]}
+        shapes = S.histograms(df, bounds, bins) if bounds else spark.createDataFrame(
+            [], "column_name string, histogram array<long>")
+        found = stats.join(shapes, "column_name", "left").select(F.lit(feed).alias("feed"), "*")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+# ---------------------------------------------------------------- drift
+
+def policy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy feature, how far the policies to score moved from the training policies' deciles."""
+    train, test = _policy(spark, data_dir), load_table(spark, data_dir, "policy_test")
+    columns = _features(train)
+    deciles = quantile_dict(train, columns, [k / 10 for k in range(1, 10)], actual=True)
+    edges = {c: sorted({edge for edge in found if edge is not None}) for c, found in deciles.items()}
+    return S.stability_index(train, test, columns, edges)
+
+
+def _drift_sql(c: str) -> str:
+    edges = ", ".join(f"quantile_disc({c}, {k / 10})" for k in range(1, 10))
+    place = f"CASE WHEN {c} IS NULL THEN -1 ELSE len(list_filter((SELECT list_distinct([{edges}]) FROM policy_train), lambda e: e < {c})) END"
+    share = "greatest(coalesce({0}.n, 0) / (SELECT count(*) FROM {1}), 0.0001)"
+    p, q = share.format("a", "policy_train"), share.format("b", "policy_test")
+    return (f"SELECT '{c}' AS column_name, sum(({q} - {p}) * ln({q} / {p})) AS psi "
+            f"FROM (SELECT {place} AS bin, count(*) AS n FROM policy_train GROUP BY 1) a "
+            f"FULL JOIN (SELECT {place} AS bin, count(*) AS n FROM policy_test GROUP BY 1) b USING (bin)")
+
+
+POLICY_DRIFT_SQL = _union_sql([_drift_sql(c) for c in POLICY_FEATURES])

@@ -70,13 +70,25 @@ DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
     for t in CATALOG)
 
 
-def catalog_profile_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_profile_validate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every check of every table with the table's overall validity.
 
-    Telemetry tables get the sensor checks, policy tables the driving checks.  A table
-    that cannot be read is reported with a failed ``load`` check; the others continue.
+    Each table is profiled first: its rows, columns, types and null counts are written to
+    ``output``, by default a fresh folder below the shared work folder.  Telemetry tables get
+    the sensor checks, policy tables the driving checks.  A table that cannot be opened or
+    profiled is reported with a failed ``load`` check; the others continue.
     """
     frames, failures = load_catalog(spark, data_dir, CATALOG)
+    profiles = []
+    for table in list(frames):
+        profile = Q.column_profile(frames[table], table)
+        try:
+            profiles.append(spark.createDataFrame(profile.collect(), profile.schema))  # a row per column
+        except Exception as exc:  # a damaged file shows when it is read
+            failures[table] = str(exc).splitlines()[0]
+            del frames[table]
+    if profiles:
+        _union(profiles).coalesce(1).write.parquet(output or fresh_path(spark, "catalog_profile"))
     parts = [Q.validation_checks(df, t, "sensor" if t in SENSOR_TABLES else "driving")
              for t, df in frames.items()]
     if failures:
@@ -87,11 +99,6 @@ def catalog_profile_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.withColumn("table_valid", valid)
 
 
-def table_profiles_summary(frames: dict[str, DataFrame]) -> DataFrame:
-    """Rows, columns, types and null counts per table (the profile the validation starts from)."""
-    return _union([Q.column_profile(df, t) for t, df in frames.items()])
-
-
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per table: score, band, rank and advice, with the catalog's mean score.
 

@@ -481,17 +481,21 @@ FROM d JOIN q USING (user_id) WHERE d.step_m > q.q3 + 1.5 * (q.q3 - q.q1)
 """
 
 
-def jerk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, deviation and count of |change in total acceleration| between samples."""
+def jerks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accelerometer sample, the change in total acceleration since the vehicle's previous one, as ``jerk``."""
     df = distinct_samples(spark, data_dir, "accel_samples", ["acc_x", "acc_y", "acc_z"])
 
     def steps(f: DataFrame, w: WindowSpec) -> DataFrame:
         f = f.withColumn("_tot", K.total_acceleration(F.col("acc_x"), F.col("acc_y"), F.col("acc_z")))
-        return f.withColumn("_jerk", F.abs(F.col("_tot") - F.lag("_tot").over(w)))
+        return f.withColumn("jerk", F.abs(F.col("_tot") - F.lag("_tot").over(w)))
+
+    return over_series(df, SAMPLE_SERIES, 1, steps).drop("_tot")
 
-    out = over_series(df, SAMPLE_SERIES, 1, steps)
-    return out.agg(F.avg("_jerk").alias("jerk_mean"), F.stddev_samp("_jerk").alias("jerk_std"),
-                   F.count("_jerk").alias("jerks"))
+
+def jerk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, deviation and count of |change in total acceleration| between samples."""
+    return jerks(spark, data_dir).agg(F.avg("jerk").alias("jerk_mean"), F.stddev_samp("jerk").alias("jerk_std"),
+                                      F.count("jerk").alias("jerks"))
 
 
 JERK_SUMMARY_SQL = """

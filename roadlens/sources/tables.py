@@ -6,9 +6,12 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlens.sources.schemas import TABLES
 
+VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType, T.DecimalType)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -45,11 +48,13 @@ def load_catalog(spark: SparkSession, data_dir: str, names: Iterable[str] = tupl
 def first_arrivals(df: DataFrame, key: str = "reading_id", arrival: str = "ingested_at") -> DataFrame:
     """One row per key: the whole row of its earliest arrival.
 
-    Rows equal in key and arrival time are copies, so ties are interchangeable.  Runs as a
-    hash aggregate (``min_by`` over a struct of the row) with map-side combine, so a key
-    with very many copies is reduced inside each map task before the shuffle.
+    Rows equal in key and arrival time are copies, so ties are interchangeable.  Copies are
+    merged inside each map task before the shuffle, however many a key has.  Columns of fixed
+    width are merged in a hash table, each by itself; rows with text are sorted and merged whole.
     """
     others = [c for c in df.columns if c != key]
+    if not any(isinstance(df.schema[c].dataType, VARIABLE_WIDTH) for c in others):
+        return df.groupBy(key).agg(*[F.min_by(c, arrival).alias(c) for c in others]).select(*df.columns)
     out = df.groupBy(key).agg(F.min_by(F.struct(*others), F.col(arrival)).alias("_first"))
     return out.select(key, *[F.col(f"_first.{c}").alias(c) for c in others]).select(*df.columns)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oracle import assert_same
-from roadlens.operators.sequence import Series, forward_fill, over_series, trailing, with_positions
+from roadlens.operators.sequence import Series, forward_fill, over_series, sessions, trailing, with_positions
 from roadlens.sources.tables import first_arrivals
 
 SCHEMA = T.StructType([
@@ -128,3 +128,52 @@ def test_null_time_rows_split_by_tiebreak_keep_order(spark):
     got = with_positions(df, SPEC).select("rid", "v", F.col("_pos").alias("pos"))
     expected = df.select("rid", "v", (F.row_number().over(_plain_window()) - 1).alias("pos")).toPandas()
     assert_same(got, expected, key=["v"])
+
+
+def test_sessions_cross_blocks(spark):
+    """Sessions by a plain loop, with blocks of 8 rows so that long sessions span several."""
+    draw = random.Random(4)
+    rows, expected = [], {}
+    for vehicle, length in ((1, 200), (2, 8), (3, 1), (4, 33)):
+        time, last = 0, None
+        for i in range(length):
+            time += draw.choice([1, 5, 60, 61] if vehicle != 4 else [1])
+            value = draw.choice([None, 1.0, 7.5, 12.0])
+            rows.append((vehicle, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=time), i, value))
+            found = expected.setdefault(vehicle, [])
+            if last is None or time - last[0] > 60:
+                found.append([0, 0, 0])
+                last = None
+            found[-1][0] += 1
+            found[-1][1] += value or 0
+            found[-1][2] += last is not None and None not in (value, last[1]) and value < last[1]
+            last = time, value
+    df = spark.createDataFrame(rows, "user_id long, timestamp timestamp_ntz, reading_id long, speed double")
+    falls = F.when(F.col("speed") < F.col("previous_speed"), 1).otherwise(0)
+    out = sessions(df, Series(tiebreak=("reading_id",), block_rows=8, chunk_seconds=100), 60,
+                   {"total": F.coalesce("speed", F.lit(0.0)), "falls": falls}, previous=["speed"])
+    got = {}
+    for r in out.orderBy("user_id", "session").collect():
+        got.setdefault(r.user_id, []).append([r.rows, r.total, r.falls])
+    assert got == expected
+
+
+def test_whole_table_series_needs_no_single_task(spark):
+    df = spark.range(5000).select((F.col("id") % 97).alias("user_id"), F.timestamp_seconds(F.hash("id") % 1000)
+                                  .cast("timestamp_ntz").alias("timestamp"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the ranges are tiny here
+    try:
+        out = with_positions(df, Series(entity=None, tiebreak=("id",)))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = out.orderBy("timestamp", "id").select("_pos").collect()
+    assert [r[0] for r in rows] == list(range(5000))
+    assert out.rdd.getNumPartitions() > 1
+
+
+def test_first_arrivals_merge_in_a_hash_table(spark):
+    df = spark.createDataFrame([(1, 2, None), (1, 1, 5.0), (1, 1, 5.0), (2, 9, None), (2, 10, 1.0)],
+                               "reading_id long, ingested_at long, speed double")
+    out = first_arrivals(df)
+    assert sorted(map(tuple, out.collect())) == [(1, 1, 5.0), (2, 9, None)]
+    assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
