@@ -23,14 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from sentencepiece import SentencePieceProcessor
 
-from roadlens.llm.common import Memo, arrow_schema, map_batches, saved, texts_of
+from roadlens.llm.common import Memo, arrow_schema, kept, map_batches, saved, texts_of
 from roadlens.llm.tokens import BYTE_LETTERS, ODD_SPACES, SAFE_CUT, TOKENIZER_FILE, Encoder
 from roadlens.sources.tables import load_table
 
 PIECE_FILE = "piece_bpe_32k.model"
 BATCH_CHARS = 2_000_000
 UNLIKE = 0xFFFFFFFF  # stands where the pieces of a word don't spell the word
-_OPEN: dict[tuple[str, str], "TokenizerPair"] = {}
 
 
 class TokenizerPair:
@@ -86,9 +85,7 @@ def tokenizer_pair(folder: str | None = None) -> TokenizerPair:
     """This process's pair; without a folder, the files in the one that TOKENIZER_DIR names here."""
     folder = folder or os.environ["TOKENIZER_DIR"]
     paths = os.path.join(folder, TOKENIZER_FILE), os.path.join(folder, PIECE_FILE)
-    if paths not in _OPEN:
-        _OPEN[paths] = TokenizerPair(*paths)
-    return _OPEN[paths]
+    return kept(("tokenizer pair", paths), lambda: TokenizerPair(*paths))
 
 
 def linked(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

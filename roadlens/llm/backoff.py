@@ -3,179 +3,84 @@
 An n-gram seen often enough scores its count over its context's count; any other scores a
 fixed share of what the n-gram without its first word scores.
 
-Count tables are partitioned by the n-grams' hashes and joined to every document's n-grams.
-A row per n-gram occurrence would weigh several times the corpus, so n-grams travel in
-sorted, packed runs: a block of documents asks each partition once for each n-gram it has,
-however often that occurs, and gets the corpus's counts back in the same order.  A task
-holds one block or one partition of the counts, never a frequent n-gram's occurrences.
+A document's log score is a sum over its words, and so are its parts: every word starts with
+the score of the word alone, backed off all the way, and each longer n-gram that was seen
+adds what it gains over the shorter one.  The gains of all lengths make one table, partitioned
+by the n-grams' hashes, which is joined to the documents' n-grams and summed per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from roadlens.llm.common import arrow_schema, map_batches, saved
+from roadlens.llm.common import saved
 from roadlens.sources.tables import load_table
 
 BACKOFF = 0.4
 MIN_COUNT = 2
-#: Words in a block of documents, and n-grams in a partition of the counts: what bounds a task's memory.
-BLOCK_WORDS = 4_000_000
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-ASKED = T.StructType().add("part", "long").add("block", "long").add("grams", "binary").add("counts", "binary")
-COUNTED = T.StructType().add("block", "long").add("part", "long").add("counts", "binary")
 
-
-def _hashes(text: Column) -> Column:
-    """A 64-bit hash for each word in lower case."""
+def _words(text: Column) -> Column:
+    """A 64-bit hash for each word in lower case; none for a null text."""
     words = F.filter(F.split(F.lower(text), r"\s+"), lambda word: word != "")
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit integers byte by byte of equal weight, which compresses small ones to little."""
-    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
-
-
-def _unpack(data: bytes, dtype: type = np.int64) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(dtype).ravel()
-
-
-def _pack_sorted(numbers: np.ndarray) -> bytes:
-    return _pack(np.diff(numbers, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(data: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
-
-
-def _blocks(frames: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Documents in blocks: their identifiers and sizes, the distinct words' hashes and each place's word."""
-    def block() -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held)
-        lists = rows["words"].combine_chunks()
-        words, places = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
-        sizes = np.diff(lists.offsets.to_numpy())
-        row = rows["block"][0].as_py(), rows["doc_id"].to_pylist(), sizes, _pack_sorted(words), _pack(places)
-        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
-
-    held, size = [], 0
-    for frame in frames:
-        for start in range(0, len(frame), 64):
-            held.append(frame.slice(start, 64))
-            size += len(held[-1]["words"].flatten())
-            if size >= BLOCK_WORDS:
-                yield block()
-                held, size = [], 0
-    if held:
-        yield block()
-
-
-def _levels(words: bytes, places: bytes, sizes: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """Each place's n-gram as one hash, for n from 1 to ``order``; n-grams are shorter at a text's start."""
-    words = _unpack_sorted(words)[_unpack(places)]
-    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    grams = words
-    yield grams
-    for _ in range(order - 1):
-        grams = _one_later(grams, starts) * MULTIPLIER + words
-        yield grams
-
-
-def _one_later(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """What the place before has; 0 at the start of a text."""
-    out = np.roll(values, 1)
-    out[starts] = 0
+    return F.coalesce(F.transform(words, lambda word: F.xxhash64(word)), F.array().cast("array<bigint>"))
+
+
+def _gram(size: int, last: Column) -> Column:
+    """The hash of the ``size`` words up to position ``last``; what lies before the text is left out."""
+    return F.xxhash64(F.lit(size), *[F.get("words", last - back) for back in range(size - 1, -1, -1)])
+
+
+def _grams(docs: DataFrame, order: int) -> DataFrame:
+    """``doc_id`` and, for each word and length, the ``gram`` that ends there, its ``context`` and its ``rest``."""
+    def at(place: Column) -> Column:
+        none = F.lit(None).cast("long")
+        return F.array(*[F.struct(
+            F.lit(size).alias("size"), _gram(size, place).alias("gram"),
+            F.when(place > 0, _gram(size - 1, place - 1)).alias("context") if size > 1 else none.alias("context"),
+            (_gram(size - 1, place) if size > 1 else none).alias("rest")) for size in range(1, order + 1)])
+
+    places = F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("place")
+    return (docs.filter(F.size("words") > 0).select("doc_id", "words", places)
+            .select("doc_id", F.inline(at(F.col("place")))))
+
+
+def gains(grams: DataFrame, order: int, min_count: int, backoff: float) -> DataFrame:
+    """``gram`` and ``gain``: what each n-gram seen ``min_count`` times adds to the log score of its last word."""
+    counts = saved(grams.groupBy("size", "gram", "context", "rest").agg(F.count(F.lit(1)).alias("n")), "ngram-counts")
+    total = counts.filter("size = 1").agg(F.sum("n")).first()[0] or 1
+    scores = counts.filter("size = 1").select("gram", F.log(F.col("n") / total).alias("score"))
+    out = scores.select("gram", (F.col("score") + (order - 1) * math.log(backoff)).alias("gain"))
+    for size in range(2, order + 1):
+        # An n-gram is never commoner than its parts, so both joins find all that is asked for.
+        seen = counts.filter((F.col("size") == size) & (F.col("n") >= min_count) & F.col("context").isNotNull())
+        contexts = counts.filter(F.col("size") == size - 1).groupBy(F.col("gram").alias("context")).agg(F.sum("n").alias("of"))
+        shorter = scores.select(F.col("gram").alias("rest"), F.col("score").alias("without"))
+        scored = saved(seen.join(contexts, "context").join(shorter, "rest").select(
+            "gram", F.log(F.col("n") / F.col("of")).alias("score"), "without"), "ngram-scores")
+        out = out.unionByName(scored.select("gram", (F.col("score") - F.col("without") - math.log(backoff)).alias("gain")))
+        scores = scored.select("gram", "score")
     return out
 
 
-def _asked(frames: Iterator[pa.RecordBatch], order: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Every block's distinct n-grams with its own counts, one row for each partition of the count tables."""
-    edges = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
-    for frame in frames:
-        for row in range(len(frame)):
-            block, _, sizes, words, places = (column[row] for column in frame.columns)
-            sizes = sizes.values.to_numpy()
-            for level, grams in enumerate(_levels(words.as_py(), places.as_py(), sizes, order)):
-                grams, counts = np.unique(grams, return_counts=True)
-                cuts = [0, *np.searchsorted(grams, edges), len(grams)]
-                rows = [(level * parts + part, block.as_py(), _pack_sorted(grams[a:b]), _pack(counts[a:b]))
-                        for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-                if rows:
-                    yield pa.RecordBatch.from_pylist([dict(zip(("part", "block", "grams", "counts"), r)) for r in rows],
-                                                     schema=arrow_schema(ASKED))
-
-
-def _counted(asked: pa.Table) -> pa.Table:
-    """One partition of the counts: what each block asked for, summed over all blocks."""
-    grams = [_unpack_sorted(g.as_py()) for g in asked["grams"]]
-    _, which = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.bincount(which, np.concatenate([_unpack(c.as_py()) for c in asked["counts"]])).astype(np.int64)
-    answers = np.split(totals[which], np.cumsum([len(g) for g in grams])[:-1])
-    return pa.table([asked["block"], asked["part"], pa.array(map(_pack, answers), pa.binary())],
-                    schema=arrow_schema(COUNTED))
-
-
-def _scored(rows: pa.Table, schema: pa.Schema, order: int, parts: int, total: int, min_count: int,
-            backoff: float) -> pa.Table:
-    """One block's documents with their words and the sum of the words' log scores."""
-    rows = rows.sort_by([("part", "ascending")])  # the block itself has no part and comes last
-    own = {name: rows[name][len(rows) - 1] for name in ("ids", "sizes", "words", "places")}
-    sizes = own["sizes"].values.to_numpy()
-    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    answers = [[] for _ in range(order)]
-    for part, counts in zip(rows["part"].to_pylist()[:-1], rows["counts"]):
-        answers[part // parts].append(_unpack(counts.as_py()))
-    scores = before = np.zeros(0)
-    for level, grams in enumerate(_levels(own["words"].as_py(), own["places"].as_py(), sizes, order)):
-        if not len(grams):
-            break
-        counts = np.concatenate(answers[level])[np.unique(grams, return_inverse=True)[1]]
-        if level == 0:
-            scores = np.log(counts / total)
-        else:
-            context = _one_later(before, starts)
-            seen = (counts >= min_count) & (context > 0)
-            scores = np.where(seen, np.log(counts / np.maximum(context, 1)), scores + np.log(backoff))
-        before = counts
-    sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), scores, len(sizes))
-    return pa.table([own["ids"].values, pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], schema=schema)
-
-
 def scored(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3,
            min_count: int = MIN_COUNT, backoff: float = BACKOFF) -> DataFrame:
     """Every document's ``n_words`` and ``log_score``, the mean natural logarithm of its words' scores.
 
     All counts are over all rows of ``docs``.  An n-gram with fewer than ``min_count``
     occurrences backs off.  Documents without words, null texts among them, have no score.
-    Rows that repeat an identifier are scored together.
+    Rows that repeat an identifier are scored together, and an empty table gives an empty
+    result.  Very long texts are spread over the n-grams' partitions like any others.
     """
-    spark = docs.sparkSession
-    words = docs.select(
-        F.monotonically_increasing_id().alias("block"), F.col(id_col).alias("doc_id"),
-        F.coalesce(_hashes(F.col(text_col).cast("string")), F.array().cast("array<bigint>")).alias("words"))
-    id_type = words.schema["doc_id"].dataType
-    layout = (T.StructType().add("block", "long").add("ids", T.ArrayType(id_type))
-              .add("sizes", T.ArrayType(T.IntegerType())).add("words", "binary").add("places", "binary"))
-    layout_arrow = arrow_schema(layout)
-    blocks = saved(map_batches(words, lambda frames: _blocks(frames, layout_arrow), layout), "word-blocks")
-    total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BLOCK_WORDS + 1)
-    counts = map_batches(blocks, lambda frames: _asked(frames, order, parts), ASKED).groupBy("part").applyInArrow(
-        _counted, COUNTED)
-    result = T.StructType().add("doc_id", id_type).add("n_words", "long").add("total", "double")
-    result_arrow = arrow_schema(result)
-    sums = blocks.unionByName(counts, allowMissingColumns=True).groupBy("block").applyInArrow(
-        lambda rows: _scored(rows, result_arrow, order, parts, total, min_count, backoff), result)
-    return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("total").alias("total")).select(
-        "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).alias("log_score"))
+    words = docs.select(F.col(id_col).alias("doc_id"), _words(F.col(text_col).cast("string")).alias("words"))
+    grams = _grams(words, order)
+    found = grams.select("doc_id", "gram").join(gains(grams, order, min_count, backoff), "gram")
+    parts = found.select("doc_id", F.lit(0).cast("long").alias("n_words"), "gain").unionByName(
+        words.select("doc_id", F.size("words").cast("long").alias("n_words"), F.lit(0.0).alias("gain")))
+    return parts.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain")).select(
+        "doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("gain") / F.col("n_words")).alias("log_score"))
 
 
 def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:

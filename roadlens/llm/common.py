@@ -62,6 +62,21 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
         [pa.array(values, type=field.type) for values, field in zip(zip(*rows), schema)], schema=schema)
 
 
+_KEPT: dict = {}
+
+
+def kept(key, make: Callable):
+    """What ``make`` gave for ``key`` in this process, which holds one such value at a time.
+
+    Spark's Python workers go on from job to job.  What one job looks up (a vocabulary, a
+    model's tables) must not stay beside what the next one needs.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 class Memo(dict):
     """A bounded cache: ``memo[key]`` computes and keeps ``make(key)``; a full cache starts anew."""
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from roadlens.llm.common import Memo, arrow_schema, batches, map_batches, saved, texts_of
+from roadlens.llm.common import Memo, arrow_schema, batches, kept, map_batches, saved, texts_of
 from roadlens.sources.tables import load_table
 
 SIMILARITY = 0.8
@@ -145,16 +145,9 @@ class ItemIndex:
         return best
 
 
-_INDEXES: dict[int, ItemIndex] = {}
-
-
 def item_index(items: list[tuple], similarity: float) -> ItemIndex:
     """This process's index of the items, kept until another is asked for."""
-    key = hash((tuple(items), similarity))
-    if key not in _INDEXES:
-        _INDEXES.clear()
-        _INDEXES[key] = ItemIndex(items, similarity)
-    return _INDEXES[key]
+    return kept(("items", hash((tuple(items), similarity))), lambda: ItemIndex(items, similarity))
 
 
 def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str, chars: int) -> Iterator[list[tuple]]:
@@ -217,10 +210,10 @@ def _found(parts: Iterable[pa.RecordBatch], index: ItemIndex) -> Iterator[tuple]
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
+    """``docs`` without the documents that hold a benchmark passage; null and empty texts stay."""
     leaks = saved(leaked_passages(docs, benchmark, text_col=text_col), "leaked-passages").select(
         F.col("text_key").alias("_leak")).distinct()
-    return docs.join(leaks, F.xxhash64(docs[text_col]) == F.col("_leak"), "left_anti")
+    return docs.join(leaks, F.xxhash64(docs[text_col]) == leaks["_leak"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from roadlens.llm.common import Memo, arrow_schema, batches, map_batches, texts_of
+from roadlens.llm.common import Memo, arrow_schema, batches, kept, map_batches, texts_of
 from roadlens.sources.tables import load_table
 
 BUCKETS = 1 << 14
@@ -41,13 +41,13 @@ def subwords(word: str) -> list[int]:
     return [_GRAMS[marked[i:i + 3]] for i in range(len(marked) - 2)] + [zlib.crc32(marked.encode()) % BUCKETS]
 
 
-_GRAMS = Memo(lambda gram: zlib.crc32(gram.encode()) % BUCKETS)
+_GRAMS = Memo(lambda gram: zlib.crc32(gram.encode()) % BUCKETS, limit=100_000)
 
 
 class _WordTable(dict):
     """Numbers words on sight and keeps each one's summed subword scores and count of subwords."""
 
-    def __init__(self, scores: np.ndarray, limit: int = 800_000):
+    def __init__(self, scores: np.ndarray, limit: int = 500_000):
         super().__init__()
         self.scores = np.column_stack([scores, np.ones(len(scores))])
         self.limit, self.rows = limit, np.zeros((1024, self.scores.shape[1]), np.float32)
@@ -75,9 +75,6 @@ class _WordTable(dict):
         return self.rows[ids].sum(axis=0, dtype=np.float64)
 
 
-_TABLES: dict[int, _WordTable] = {}
-
-
 @dataclass
 class LanguageModel:
     """``scores`` holds each subword bucket's share in every language's score.
@@ -97,10 +94,7 @@ class LanguageModel:
     def word_table(self) -> _WordTable:
         """This process's table of word scores, kept for as long as it works with the same model."""
         key = zlib.crc32(self.common.tobytes(), zlib.crc32(self.scores.tobytes()))
-        if key not in _TABLES:
-            _TABLES.clear()
-            _TABLES[key] = _WordTable(np.column_stack([self.scores, self.common]))
-        return _TABLES[key]
+        return kept(("words", key), lambda: _WordTable(np.column_stack([self.scores, self.common])))
 
     def predict(self, text: str | None, table: _WordTable) -> tuple[str, float, bool]:
         """The likeliest language, its probability, and whether the text is rejected.

@@ -13,7 +13,7 @@ from roadlens.llm.common import saved
 from roadlens.sources.tables import load_table
 
 MAX_SHARE = 0.05
-MIN_PAGES = 3  # on fewer, a share can't tell a menu from a page that stands there twice
+MIN_PAGES = 2  # a line on one page only is no boilerplate, whatever its share
 
 
 def _keys(text: Column) -> Column:

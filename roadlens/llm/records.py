@@ -109,7 +109,8 @@ def read_records(manifest: DataFrame, folder: str) -> DataFrame:
                     yield key if has_key else None, start, n_tokens, ids.tobytes()
                     start += n_tokens
 
-    return map_batches(files.repartition("file"), lambda parts: batches(rows(parts), arrow, size=lambda r: len(r[3])), schema)
+    # The manifest is tiny, but each of its rows stands for a whole file to read.
+    return map_batches(files.repartition(max(1, manifest.count()), "file"), lambda parts: batches(rows(parts), arrow, size=lambda r: len(r[3])), schema)
 
 
 def read_at(folder: str, file: str, width: int, position: int) -> np.ndarray:

@@ -24,6 +24,7 @@ SEED = 42
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 1 << 20
 TILE = 8192
+PAIRS_PER_TASK = 16
 
 
 def _shingles(text: str | None, width: int) -> Iterator[list[bytes]]:
@@ -131,7 +132,7 @@ def links(prints: DataFrame, radius: int = 3, tile: int = TILE) -> DataFrame:
              .filter(apart <= radius).select("a", F.col("tile").alias("b")))
     data = tiles.select("tile", "prints")
     work = (pairs.join(data.toDF("a", "left"), "a").join(data.toDF("b", "right"), "b").select("a", "b", "left", "right")
-            .repartition("a", "b"))
+            .repartition(pairs.count() // PAIRS_PER_TASK + 1, "a", "b"))
     out = arrow_schema("a long, b long")
 
     def compared(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +177,7 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     groups = near_duplicate_groups(docs, id_col, text_col, width, radius)
     goes = groups.filter(~(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("first_key"))))
     goes = saved(goes.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "near-duplicates")
-    return docs.join(goes, docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_key")), "left_anti")
+    return docs.join(goes, docs[id_col].eqNullSafe(goes["_id"]) & (F.xxhash64(docs[text_col]) == goes["_key"]), "left_anti")
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

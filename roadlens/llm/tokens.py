@@ -12,7 +12,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-from roadlens.llm.common import Memo
+from roadlens.llm.common import Memo, kept
 
 SPECIAL_MARK = "<|"  # special tokens in a text keep their own ids
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -25,7 +25,6 @@ PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Byte-level BPE writes the bytes that are no visible Latin-1 character as U+0100 and up, in order.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
 BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
-_OPEN: dict[str, "Encoder"] = {}
 
 
 def byte_letters(text: str) -> str:
@@ -42,7 +41,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.words = Memo(lambda word: self._encode(" " + word), limit=1_000_000)
+        self.words = Memo(lambda word: self._encode(" " + word), limit=600_000)
         self.marks = Memo(self._encode, limit=10_000)
 
     def _encode(self, piece: str) -> bytes:
@@ -68,6 +67,4 @@ class Encoder:
 def encoder(path: str | None = None) -> Encoder:
     """This process's encoder; without a path, the file in the folder TOKENIZER_DIR names here."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    if path not in _OPEN:
-        _OPEN[path] = Encoder(path)
-    return _OPEN[path]
+    return kept(("encoder", path), lambda: Encoder(path))

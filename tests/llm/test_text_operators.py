@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -189,7 +190,7 @@ def test_lines_over_the_share_go(spark, odd, empty):
 def test_a_small_host_loses_its_menu(spark):
     texts = [f"menu\nown {i}\n{'twice' if i < 2 else i}" for i in range(5)]
     rows = {r.row.doc_id: r.text for r in line_dedup.without_boilerplate(table(spark, texts)).collect()}
-    assert rows == {i: f"own {i}\n{'twice' if i < 2 else i}" for i in range(5)}
+    assert rows == {i: f"own {i}" + (f"\n{i}" if i >= 2 else "") for i in range(5)}
 
 
 def test_pattern_spans():
@@ -312,3 +313,44 @@ def test_edit_span_is_exact():
         best = min(distance(item, text[i:j]) for i in range(len(text) + 1) for j in range(i, len(text) + 1))
         found, start, end = decontaminate.edit_span(item, text)
         assert found == best == distance(item, text[start:end])
+
+
+@pytest.mark.parametrize("named", ["elementor-widget elementor-widget-text-editor", "notice-of-sale", "post-share-wrap"])
+def test_one_word_of_a_class_drops_no_article(named):
+    article = "A sentence of the article that goes on for a while. " * 20
+    links = "".join(f'<a href="/{i}">Another page</a> ' for i in range(9))
+    html = (f'<body><div class="menu">{links}</div><div class="{named}"><h1>Title</h1><p>{article}</p>'
+            f'<div class="share">{links}</div></div><div class="cookie-notice">We use cookies.</div>'
+            f'<div class="comments"><p>{"I do not agree with this. " * 30}</p></div></body>')
+    assert main_text.main_text(html, None) == f"Title\n\n{article.strip()}"
+
+
+def test_deeply_nested_page():
+    html = "".join(f"<div class='a{i}b c'>" for i in range(6000)) + "<p>Deep down.</p>" + "</div>" * 3000 + "<p>Halfway.</p>"
+    tracemalloc.start()
+    assert "Deep down." in main_text.main_text(html, None)
+    assert tracemalloc.get_traced_memory()[1] < 50e6
+    tracemalloc.stop()
+
+
+def test_pages_of_an_empty_table_and_repeated_pages(spark):
+    schema = "page_id long, url string, html string, host string, path string"
+    page = (1, "https://a.example/", "<p>Twice.</p>" + "<p>A very long page. </p>" * 20_000, "x", "y")
+    assert main_text.extracted(spark.createDataFrame([], schema)).count() == 0
+    found = main_text.extracted(spark.createDataFrame([page, page], schema)).collect()
+    assert [r.text.count("\n\n") for r in found] == [20_000, 20_000] and found[0].row.host == "x"
+
+
+def test_helper_names_in_documents(spark):
+    """Documents may have columns named like those that the operators join on."""
+    docs = table(spark, ["one two three four"] * 2 + ["another text that stands alone"]).selectExpr(
+        "*", "'a' as _id", "'b' as _key", "'c' as _leak", "'d' as file")
+    assert {r.doc_id for r in simhash.one_per_group(docs).collect()} == {0, 2}
+    benchmark = spark.createDataFrame([(1, "another text that stands alone")], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()} == {0, 1}
+
+
+def test_records_are_read_by_many_tasks(spark, tmp_path):
+    docs = table(spark, [f"text {i}" for i in range(400)]).repartitionByRange(6, "doc_id")
+    manifest = records.write_records(docs, str(tmp_path))
+    assert records.read_records(manifest, str(tmp_path)).rdd.getNumPartitions() == manifest.count()
