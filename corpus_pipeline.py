@@ -2,6 +2,10 @@
 
 ``run`` applies the stages in order.  Each stage reads all that its predecessor kept,
 from Parquet in the shared work folder.
+
+Documents with null, empty or letterless texts go in the first stage.  Repeated rows and
+equal texts leave the one with the smallest identifier, an empty table passes through all
+stages, and other columns, whatever their names, are kept up to the packing.
 """
 
 from __future__ import annotations
