@@ -47,7 +47,7 @@ _GRAMS = Memo(lambda gram: zlib.crc32(gram.encode()) % BUCKETS, limit=100_000)
 class _WordTable(dict):
     """Numbers words on sight and keeps each one's summed subword scores and count of subwords."""
 
-    def __init__(self, scores: np.ndarray, limit: int = 500_000):
+    def __init__(self, scores: np.ndarray, limit: int = 250_000):
         super().__init__()
         self.scores = np.column_stack([scores, np.ones(len(scores))])
         self.limit, self.rows = limit, np.zeros((1024, self.scores.shape[1]), np.float32)
