@@ -22,7 +22,9 @@ def readings_upsert(spark: SparkSession, data_dir: str, base: str | None = None)
     """Merge the arriving readings into a table keyed by reading_id (earliest arrival wins)."""
     base = base or fresh_path(spark, "readings_upsert")
     R.drain(R.upsert_readings(spark, R.reading_source(data_dir), f"{base}/table", f"{base}/checkpoint"))
-    return R.read_readings_table(spark, f"{base}/table")
+    table = R.readings_table(spark, f"{base}/table")
+    table.compact()
+    return table.read()
 
 
 def streaming_window_counts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:

@@ -5,10 +5,7 @@ declared schema, keeps its progress in a checkpoint folder, and writes through s
 are idempotent per micro-batch id, so a restarted query neither loses nor repeats work.
 
 * ``upsert_readings`` merges batches into a readings table keyed by ``reading_id`` that
-  keeps each reading's earliest arrival.  Each batch is written under its own batch id
-  (re-running a batch overwrites the same folder); reading the table resolves copies by
-  earliest arrival (merge on read), and ``compact_readings`` folds the batches into one
-  snapshot.
+  keeps each reading's earliest arrival (see ``roadlens.streaming.keyed``).
 * ``window_counts`` merges the readings that are in time by their own arrival into a table
   kept by day, and counts the windows each batch touches anew; the newest row per window
   is its final value.
@@ -29,6 +26,7 @@ from roadlens.operators.features import SCORE_LOOKBACK, score_columns
 from roadlens.operators.sequence import Series, over_series
 from roadlens.sources.schemas import DRIVE_READINGS
 from roadlens.sources.tables import first_arrivals
+from roadlens.streaming.keyed import KeyedReadings
 
 LATENESS_SECONDS = 600
 SCORE_SERIES = Series(entity="user_id", time="timestamp", tiebreak=("reading_id",))
@@ -58,30 +56,16 @@ def drain(query: StreamingQuery) -> None:
 
 # ---------------------------------------------------------------- upsert by reading_id
 
-def upsert_batch(table: str):
-    """A ``foreachBatch`` function merging a batch into ``table`` by earliest arrival."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        first_arrivals(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-    return write
-
-
 def upsert_readings(spark: SparkSession, source: str, table: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Merge the arriving readings into the keyed table in ``table``, which keeps earliest arrivals."""
     stream = reading_stream(spark, source, max_files_per_trigger)
-    return (stream.writeStream.foreachBatch(upsert_batch(table))
+    return (stream.writeStream.foreachBatch(readings_table(spark, table).merge)
             .option("checkpointLocation", checkpoint).start())
 
 
-def read_readings_table(spark: SparkSession, table: str) -> DataFrame:
-    """One row per reading_id: its earliest arrival over every merged batch and snapshot."""
-    df = spark.read.schema(DRIVE_READINGS).parquet(table)
-    return first_arrivals(df.select(*DRIVE_READINGS.fieldNames()))
-
-
-def compact_readings(spark: SparkSession, table: str, snapshot: str) -> str:
-    """Write the merged table once, as a snapshot that later reads can start from."""
-    read_readings_table(spark, table).write.mode("overwrite").parquet(snapshot)
-    return snapshot
+def readings_table(spark: SparkSession, table: str) -> KeyedReadings:
+    return KeyedReadings(spark, table, DRIVE_READINGS)
 
 
 # ---------------------------------------------------------------- event-time windows

@@ -2,11 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadlens.operators.stats import iqr_fences
-from roadlens.sources.tables import load_table
+from roadlens.sources.tables import first_arrivals, load_table
 from roadlens.streaming import readings as R
+from roadlens.streaming.keyed import KeyedReadings
 
 
 def rows(df):
@@ -33,3 +35,30 @@ def test_windows_do_not_depend_on_the_order_of_files(spark, sf0001, tmp_path):
 def test_fences_of_a_column_without_values(spark):
     frame = spark.createDataFrame([(None,), (None,)], "x double")
     assert all(value is None for value in iqr_fences(frame, ["x"])["x"])
+
+
+def test_keyed_table_keeps_first_arrivals_through_stops(spark, sf0001, tmp_path, monkeypatch):
+    source = load_table(spark, sf0001, "drive_readings")
+    expected = rows(first_arrivals(source))
+    parts = [source.filter(F.pmod(F.xxhash64("reading_id", "ingested_at"), F.lit(4)) == k) for k in range(4)]
+    table = KeyedReadings(spark, str(tmp_path / "table"), source.schema, buckets=3, compact_after=2)
+    assert table.read().count() == 0
+    for batch_id in (0, 1):
+        table.merge(parts[batch_id], batch_id)
+    before = rows(table.read())
+    table.merge(parts[0], 1)  # a batch that runs again
+    assert rows(table.read()) == before
+    with monkeypatch.context() as stopped:  # the run ends after its data and before its manifest
+        stopped.setattr(table, "_switch", lambda *_: 1 / 0)
+        for step in (lambda: table.merge(parts[2], 2), table.compact):
+            with pytest.raises(ZeroDivisionError):
+                step()
+    assert rows(table.read()) == before
+    table.merge(parts[2], 2)
+    table.merge(parts[3], 3)
+    assert rows(table.read()) == expected
+    table.compact()
+    _, _, buckets = table.state()
+    on_disk = table._rows(buckets)
+    assert all(len(folders) == 1 for folders in buckets.values())
+    assert on_disk.count() == on_disk.select("reading_id").distinct().count() == len(expected) == table.read().count()
