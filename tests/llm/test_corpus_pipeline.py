@@ -52,6 +52,17 @@ def test_stages(spark, tmp_path):
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, folder).collect()) == sorted(r.doc_id for r in packed.collect())
 
 
+def test_report_accounts_for_every_document(spark, tmp_path):
+    draw = random.Random(2)
+    rows = [(i, text(draw, lang), lang, "s" if i % 3 else None, 1, "x") for i, lang in enumerate(["aa", "bb"] * 30)]
+    folder = build(spark, tmp_path, rows + [(100, rows[1][1], "bb", "s", 1, "x"), (101, "12 34", None, "gone", 1, "x")])
+    found = {(r.source, r.step): (r.kept, r.dropped) for r in corpus_pipeline.report(spark, folder).collect()}
+    assert len(found) == 3 * 4
+    assert [found["gone", step] for step in (1, 2, 3, 4)] == [(0, 1), (0, 0), (0, 0), (0, 0)]
+    assert [found["s", step] for step in (1, 2, 3, 4)] == [(41, 0), (40, 1), (40, 0), (40, 0)]
+    assert [found[None, step] for step in (1, 4)] == [(20, 0), (20, 0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None, None)]])
 def test_nothing_left(spark, tmp_path, rows):
     folder = build(spark, tmp_path, rows)
