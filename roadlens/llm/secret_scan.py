@@ -3,7 +3,8 @@
 The patterns find assignments, access keys and long hexadecimal strings.  The random field
 tags every token as the begin of a secret, inside one or outside, from the token's shape,
 its neighbours and the file it stands in.  It learns from what the patterns found in a
-bounded sample and adds the spans that look alike but fit no pattern.
+bounded sample, once with the words that announce a secret and once without, so that a value
+can also give itself away.  It adds the spans that look alike but fit no pattern.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ AROUND = (-3, -2, -1, 0, 1, 2)
 OUTSIDE, BEGIN, INSIDE = range(3)
 SAMPLE_DOCUMENTS = 20_000
 WINDOW = 12
+WINDOWS_PER_DOCUMENT = 20  # of a document full of secrets, so many spread over it are learned from
 
 Span = tuple[int, int, int]  # start, position in KINDS, end
 
@@ -172,11 +174,20 @@ def _labelled_windows(text: str, shapes: _Shapes) -> Iterator[tuple[int, bytes,
     file = file_feature(numbers, shapes.digits)
     padded = np.concatenate([np.zeros(WINDOW + 3, np.int64), numbers, np.zeros(WINDOW + 3, np.int64)])
     tags = np.concatenate([np.zeros(WINDOW, np.int64), labels, np.zeros(WINDOW, np.int64)])
+    begins = np.flatnonzero(labels == BEGIN)
+    begins = begins[::-(-len(begins) // WINDOWS_PER_DOCUMENT) or 1].tolist()
     draw = zlib.crc32(text.encode())
-    ordinary = [draw // 5 % len(tokens)] if draw % 5 == 0 else []
-    for at in [*np.flatnonzero(labels == BEGIN).tolist(), *ordinary]:
-        yield (file, padded[at:at + 2 * WINDOW + 7].astype(np.int16).tobytes(),
-               tags[at:at + 2 * WINDOW + 1].astype(np.int8).tobytes())
+    outside = np.flatnonzero(labels == OUTSIDE)
+    data = outside[shapes.digits[numbers[outside]] > 0]  # numbers, dates and marks: what secrets are mistaken for
+    ordinary = [int(found[draw // 5 % len(found)]) for found in (outside, data) if len(found)] if draw % 5 == 0 else []
+    for at in [*begins, *ordinary]:
+        near = padded[at:at + 2 * WINDOW + 7].copy()
+        label = tags[at:at + 2 * WINDOW + 1].astype(np.int8).tobytes()
+        yield file, near.astype(np.int16).tobytes(), label
+        if labels[at] == BEGIN:
+            for i in range(max(0, at - 5), at):  # the same without the word that announces the secret
+                near[i - at + WINDOW + 3] = shapes.of[CUE.sub("name", tokens[i][0])]
+            yield file, near.astype(np.int16).tobytes(), label
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = SAMPLE_DOCUMENTS) -> SecretTagger | None:

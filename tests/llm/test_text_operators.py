@@ -354,3 +354,20 @@ def test_records_are_read_by_many_tasks(spark, tmp_path):
     docs = table(spark, [f"text {i}" for i in range(400)]).repartitionByRange(6, "doc_id")
     manifest = records.write_records(docs, str(tmp_path))
     assert records.read_records(manifest, str(tmp_path)).rdd.getNumPartitions() == manifest.count()
+
+
+def test_tagger_finds_secrets_without_a_known_cue(spark):
+    # Made-up secrets and records for the test.
+    draw = random.Random(12)
+    value = lambda: "".join(draw.choices("0123456789abcdefghijkXYZKLM", k=40))
+    prose = lambda: " ".join(draw.choices(["plain", "words", "stand", "here", "and", "there", "on 12.05.2021,", "at 10:30",
+                                           "room 214", "https://site.example/page-7"], k=40))
+    learned = [f'{prose()} {draw.choice(["token", "api_key", "secret"])} = "{value()}" {prose()}' if i % 2 else prose()
+               for i in range(400)]
+    tagger = secret_scan.train(table(spark, learned))
+    hidden = [value() for _ in range(50)]
+    texts = [f'{prose()} {draw.choice(["label", "value", "field"])} = "{v}" {prose()}' for v in hidden]
+    found = {r.doc_id: r.secrets for r in secret_scan.found_secrets(
+        table(spark, texts + [prose() for _ in range(200)]), tagger).collect()}
+    hit = sum(any(texts[i][s.start:s.end] == v for s in found[i]) for i, v in enumerate(hidden))
+    assert hit >= 45 and not any(found[i] for i in range(50, 250))
