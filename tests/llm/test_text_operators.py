@@ -276,7 +276,7 @@ def test_edited_passages_are_found(spark, empty):
 def test_every_passage_within_the_limit_is_found():
     draw = random.Random(10)
     words = ["".join(draw.choices("aeioulmnrst", k=6)) for _ in range(3000)]
-    items = [draw.choices(words, k=size) for size in [*range(8, 60), 300, 1000]]
+    items = [draw.choices(words, k=size) for size in [*range(5, 60), 300, 1000]]
     index = decontaminate.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)], 0.8)
     for number, item in enumerate(items):
         edits = len(item) // 5
@@ -296,7 +296,7 @@ def test_short_items_and_scripts_without_spaces(spark):
     benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     found = decontaminate.leaked_passages(table(spark, texts), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.distance, texts[r.doc_id][r.start:r.end]) for r in found} == {
-        (0, 0, 0, "who wrote Emma,"), (2, 1, 0, items[1]), (4, 2, 1, "世界上最高的山峰叫什么名")}
+        (0, 0, 0, "who wrote Emma,"), (2, 1, 0, items[1]), (3, 1, 1, texts[3]), (4, 2, 1, "世界上最高的山峰叫什么名")}
 
 
 def test_edit_span_is_exact():
