@@ -17,6 +17,9 @@ are idempotent per micro-batch id, so a restarted query neither loses nor repeat
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -148,9 +151,29 @@ def failed_checks(df: DataFrame, lateness_seconds: int = LATENESS_SECONDS):
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def route_batch(quarantine_table: str, clean_table: str):
+def route_batch(spark: SparkSession, quarantine_table: str, clean_table: str):
+    """A ``foreachBatch`` sink that routes rows which no earlier batch brought.
+
+    An exact copy carries its row's arrival time.  The keys of routed rows are therefore kept
+    by day of arrival, and a batch looks only at the days it holds itself.
+    """
+    seen = f"{clean_table}_keys"
+    others = [c for c in DRIVE_READINGS.fieldNames() if c not in ("reading_id", "ingested_at")]
+    key = ["reading_id", "ingested_at", "_row_hash"]
+    schema = "reading_id long, ingested_at timestamp_ntz, _row_hash long, arrived date, batch_id long"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("_reasons", failed_checks(batch))
+        rows = batch.withColumns({
+            "_row_hash": F.xxhash64(*others),
+            "arrived": F.coalesce(F.to_date("ingested_at"), F.lit("1970-01-01").cast("date"))}).dropDuplicates(key)
+        keys = f"{seen}/batch_id={batch_id}"
+        rows.select(*key, "arrived").write.mode("overwrite").partitionBy("arrived").parquet(keys)
+        days = [r[0] for r in spark.read.schema(schema).parquet(keys).select("arrived").distinct().collect()]
+        known = spark.read.schema(schema).parquet(seen).filter(
+            (F.col("batch_id") < batch_id) & F.col("arrived").isin(days)).select(*[F.col(c).alias(f"_known_{c}") for c in key])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in key])
+        new = rows.join(known, same, "left_anti").select(*DRIVE_READINGS.fieldNames())
+        checked = new.withColumn("_reasons", failed_checks(new))
         bad = checked.filter(F.size("_reasons") > 0).select(*DRIVE_READINGS.fieldNames(),
                                                             F.explode("_reasons").alias("reason"))
         good = checked.filter(F.size("_reasons") == 0).drop("_reasons")
@@ -161,16 +184,9 @@ def route_batch(quarantine_table: str, clean_table: str):
 
 def quarantine(spark: SparkSession, source: str, quarantine_table: str, clean_table: str,
                checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Route each distinct row to the quarantine table (with reasons) or the clean table.
-
-    Exact copies are recognised by (reading_id, ingested_at) and a 64-bit hash of the
-    other columns, which keeps the de-duplication state small.
-    """
+    """Route each distinct row to the quarantine table (with reasons) or the clean table."""
     stream = reading_stream(spark, source, max_files_per_trigger)
-    others = [c for c in DRIVE_READINGS.fieldNames() if c not in ("reading_id", "ingested_at")]
-    keyed = stream.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in others]))
-    distinct = keyed.dropDuplicates(["reading_id", "ingested_at", "_row_hash"]).drop("_row_hash")
-    return (distinct.writeStream.foreachBatch(route_batch(quarantine_table, clean_table))
+    return (stream.writeStream.foreachBatch(route_batch(spark, quarantine_table, clean_table))
             .option("checkpointLocation", checkpoint).start())
 
 

@@ -62,3 +62,20 @@ def test_keyed_table_keeps_first_arrivals_through_stops(spark, sf0001, tmp_path,
     on_disk = table._rows(buckets)
     assert all(len(folders) == 1 for folders in buckets.values())
     assert on_disk.count() == on_disk.select("reading_id").distinct().count() == len(expected) == table.read().count()
+
+
+def test_a_copy_in_a_later_batch_is_routed_once(spark, sf0001, tmp_path):
+    table = load_table(spark, sf0001, "drive_readings").filter("user_id is null or user_id % 3 = 0")
+    odd = table.limit(3).selectExpr("cast(null as long) as reading_id", *[c for c in table.columns if c not in (
+        "reading_id", "ingested_at")], "cast(null as timestamp_ntz) as ingested_at").select(table.columns)
+    table = table.union(odd).persist()
+    place = F.pmod(F.xxhash64("reading_id"), F.lit(3))
+    route = R.route_batch(spark, f"{tmp_path}/bad", f"{tmp_path}/good")
+    # Every batch brings a third of the readings again; the second one runs twice.
+    for batch_id, left_out in ((0, 0), (1, 1), (1, 1), (2, 2)):
+        route(table.filter(place != left_out), batch_id)
+    distinct = table.distinct()
+    reasons = R.failed_checks(distinct)
+    bad = distinct.withColumn("reason", F.explode(reasons))
+    for found, expected in (("good", distinct.filter(F.size(reasons) == 0)), ("bad", bad)):
+        assert rows(spark.read.parquet(f"{tmp_path}/{found}").drop("batch_id")) == rows(expected) != []
