@@ -46,7 +46,9 @@ def late_readings_quarantine(spark: SparkSession, data_dir: str, base: str | Non
 
 def streaming_driver_scores(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Current per-vehicle reading count, last reading and safety score from the stream."""
-    return R.latest_scores(readings_upsert(spark, data_dir, base))
+    base = base or fresh_path(spark, "driver_scores")
+    R.drain(R.score_drivers(spark, R.reading_source(data_dir), f"{base}/scores", f"{base}/checkpoint"))
+    return R.last_version(spark, f"{base}/scores").drop("recent")
 
 
 def braking_alerts(readings: DataFrame) -> DataFrame:

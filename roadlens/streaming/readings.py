@@ -11,8 +11,8 @@ are idempotent per micro-batch id, so a restarted query neither loses nor repeat
   is its final value.
 * ``quarantine`` routes each distinct row to a quarantine table (once per failed check)
   or to the clean table.
-* ``latest_scores`` reads the merged readings, so a late reading takes its place in its
-  vehicle's series and a busy vehicle is cut into blocks like in every other query.
+* ``score_drivers`` keeps the last readings of every vehicle, so that each batch rescores
+  only the vehicles it brings and a late reading still takes its place among them.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions import kinematics as K
 from roadlens.operators.features import SCORE_LOOKBACK, score_columns
-from roadlens.operators.sequence import Series, over_series
+from roadlens.operators.sequence import POS, Series, over_series, with_positions
 from roadlens.sources.schemas import DRIVE_READINGS
 from roadlens.sources.tables import first_arrivals
 from roadlens.streaming.keyed import KeyedReadings
@@ -151,28 +152,33 @@ def failed_checks(df: DataFrame, lateness_seconds: int = LATENESS_SECONDS):
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def route_batch(spark: SparkSession, quarantine_table: str, clean_table: str):
-    """A ``foreachBatch`` sink that routes rows which no earlier batch brought.
+def unseen(rows: DataFrame, batch_id: int, seen: str, key: list[str], time: str) -> DataFrame:
+    """One row per ``key`` that no earlier batch brought.
 
-    An exact copy carries its row's arrival time.  The keys of routed rows are therefore kept
-    by day of arrival, and a batch looks only at the days it holds itself.
+    Copies of a row must agree on ``time``.  The keys are kept in the table ``seen`` by day of
+    that time, and a batch looks only at the days it holds itself.
     """
-    seen = f"{clean_table}_keys"
+    spark = rows.sparkSession
+    day = F.coalesce(F.to_date(time), F.lit("1970-01-01").cast("date"))
+    once = rows.dropDuplicates(key).withColumn("_day", day)
+    keys = once.select(*key, "_day")
+    schema = T.StructType([*keys.schema.fields, T.StructField("batch_id", T.LongType())])
+    keys.write.mode("overwrite").partitionBy("_day").parquet(f"{seen}/batch_id={batch_id}")
+    days = [r[0] for r in spark.read.schema(schema).parquet(f"{seen}/batch_id={batch_id}").select("_day").distinct().collect()]
+    known = spark.read.schema(schema).parquet(seen).filter((F.col("batch_id") < batch_id) & F.col("_day").isin(days))
+    known = known.select(*[F.col(c).alias(f"_known_{c}") for c in key])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in key])
+    return once.join(known, same, "left_anti").drop("_day")
+
+
+def route_batch(quarantine_table: str, clean_table: str):
+    """A ``foreachBatch`` sink that routes rows which no earlier batch brought."""
     others = [c for c in DRIVE_READINGS.fieldNames() if c not in ("reading_id", "ingested_at")]
-    key = ["reading_id", "ingested_at", "_row_hash"]
-    schema = "reading_id long, ingested_at timestamp_ntz, _row_hash long, arrived date, batch_id long"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumns({
-            "_row_hash": F.xxhash64(*others),
-            "arrived": F.coalesce(F.to_date("ingested_at"), F.lit("1970-01-01").cast("date"))}).dropDuplicates(key)
-        keys = f"{seen}/batch_id={batch_id}"
-        rows.select(*key, "arrived").write.mode("overwrite").partitionBy("arrived").parquet(keys)
-        days = [r[0] for r in spark.read.schema(schema).parquet(keys).select("arrived").distinct().collect()]
-        known = spark.read.schema(schema).parquet(seen).filter(
-            (F.col("batch_id") < batch_id) & F.col("arrived").isin(days)).select(*[F.col(c).alias(f"_known_{c}") for c in key])
-        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in key])
-        new = rows.join(known, same, "left_anti").select(*DRIVE_READINGS.fieldNames())
+        hashed = batch.withColumn("_row_hash", F.xxhash64(*others))
+        new = unseen(hashed, batch_id, f"{clean_table}_keys", ["reading_id", "ingested_at", "_row_hash"],
+                     "ingested_at").select(*DRIVE_READINGS.fieldNames())
         checked = new.withColumn("_reasons", failed_checks(new))
         bad = checked.filter(F.size("_reasons") > 0).select(*DRIVE_READINGS.fieldNames(),
                                                             F.explode("_reasons").alias("reason"))
@@ -186,18 +192,62 @@ def quarantine(spark: SparkSession, source: str, quarantine_table: str, clean_ta
                checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Route each distinct row to the quarantine table (with reasons) or the clean table."""
     stream = reading_stream(spark, source, max_files_per_trigger)
-    return (stream.writeStream.foreachBatch(route_batch(spark, quarantine_table, clean_table))
+    return (stream.writeStream.foreachBatch(route_batch(quarantine_table, clean_table))
             .option("checkpointLocation", checkpoint).start())
 
 
 # ---------------------------------------------------------------- live driver scores
 
-def latest_scores(readings: DataFrame) -> DataFrame:
-    """Per vehicle: its readings, and the last one in event-time order with its safety score."""
-    known = readings.filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "reading_id", "user_id", "timestamp", "speed_kmh", "speed_limit", "gyro_x", "gyro_y", "gyro_z")
-    scored = over_series(known, SCORE_SERIES, SCORE_LOOKBACK, score_columns)
-    last = F.max_by(F.struct("reading_id", "timestamp", "safety_score"), F.struct("timestamp", "reading_id"))
-    return scored.groupBy("user_id").agg(F.count(F.lit(1)).alias("readings"), last.alias("last")).select(
-        "user_id", "readings", F.col("last.reading_id").alias("last_reading_id"),
-        F.col("last.timestamp").alias("last_timestamp"), F.col("last.safety_score").alias("last_safety_score"))
+def score_batch(scores: str):
+    """A ``foreachBatch`` sink that keeps each vehicle's count, last readings and latest safety score.
+
+    A score looks back ``SCORE_LOOKBACK`` readings, so these are all that is kept of a vehicle:
+    a late reading among them corrects the score, and an earlier one only counts.  Each batch
+    writes a new version of the table, a row per vehicle, from the one before it.
+    """
+    columns = ["reading_id", "user_id", "timestamp", "speed_kmh", "speed_limit", "gyro_x", "gyro_y", "gyro_z"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        valid = first_arrivals(batch).filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+        new = unseen(valid.select(*columns), batch_id, f"{scores}_keys", ["reading_id"], "timestamp").withColumn("_new", F.lit(1))
+        before = last_version(batch.sparkSession, scores, batch_id)
+        if before is not None:
+            touched = before.join(new.select("user_id").distinct(), "user_id", "left_semi")
+            new = new.unionByName(touched.select(F.inline("recent")).withColumn("_new", F.lit(0)))
+        scored = over_series(new, SCORE_SERIES, SCORE_LOOKBACK, score_columns)
+        placed = with_positions(scored.select(*columns, "_new", "safety_score"), SCORE_SERIES).checkpoint(eager=True)
+        ends = placed.groupBy("user_id").agg(
+            F.max(POS).alias("_end"), F.sum("_new").alias("readings"),
+            F.max_by(F.struct("reading_id", "timestamp", "safety_score"), POS).alias("last"))
+        recent = placed.join(ends.select("user_id", "_end"), "user_id").filter(
+            F.col(POS) >= F.col("_end") - SCORE_LOOKBACK).groupBy("user_id").agg(
+            F.collect_list(F.struct(*columns)).alias("recent"))
+        found = ends.join(recent, "user_id").select(
+            "user_id", "readings", F.col("last.reading_id").alias("last_reading_id"),
+            F.col("last.timestamp").alias("last_timestamp"), F.col("last.safety_score").alias("last_safety_score"), "recent")
+        if before is not None:
+            counted = before.select("user_id", F.col("readings").alias("_before"))
+            found = found.join(counted, "user_id", "left").withColumn(
+                "readings", F.col("readings") + F.coalesce("_before", F.lit(0))).drop("_before").unionByName(
+                before.join(found.select("user_id"), "user_id", "left_anti"))
+        found.write.mode("overwrite").parquet(f"{scores}/batch_id={batch_id}")
+    return write
+
+
+def last_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The newest version in a table that each batch writes anew, if there is one from before a batch."""
+    try:
+        versions = spark.read.parquet(table)
+    except AnalysisException:  # no batch has written yet
+        return None
+    if before is not None:
+        versions = versions.filter(F.col("batch_id") < before)
+    newest = versions.agg(F.max("batch_id")).first()[0]
+    return None if newest is None else versions.filter(F.col("batch_id") == newest).drop("batch_id")
+
+
+def score_drivers(spark: SparkSession, source: str, scores: str, checkpoint: str,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep each vehicle's latest safety score while readings arrive; no batch rereads old readings."""
+    stream = reading_stream(spark, source, max_files_per_trigger)
+    return stream.writeStream.foreachBatch(score_batch(scores)).option("checkpointLocation", checkpoint).start()

@@ -70,7 +70,7 @@ def test_a_copy_in_a_later_batch_is_routed_once(spark, sf0001, tmp_path):
         "reading_id", "ingested_at")], "cast(null as timestamp_ntz) as ingested_at").select(table.columns)
     table = table.union(odd).persist()
     place = F.pmod(F.xxhash64("reading_id"), F.lit(3))
-    route = R.route_batch(spark, f"{tmp_path}/bad", f"{tmp_path}/good")
+    route = R.route_batch(f"{tmp_path}/bad", f"{tmp_path}/good")
     # Every batch brings a third of the readings again; the second one runs twice.
     for batch_id, left_out in ((0, 0), (1, 1), (1, 1), (2, 2)):
         route(table.filter(place != left_out), batch_id)
@@ -79,3 +79,15 @@ def test_a_copy_in_a_later_batch_is_routed_once(spark, sf0001, tmp_path):
     bad = distinct.withColumn("reason", F.explode(reasons))
     for found, expected in (("good", distinct.filter(F.size(reasons) == 0)), ("bad", bad)):
         assert rows(spark.read.parquet(f"{tmp_path}/{found}").drop("batch_id")) == rows(expected) != []
+
+
+def test_scores_follow_late_readings_without_old_ones(spark, sf0001, tmp_path):
+    table = load_table(spark, sf0001, "drive_readings").persist()
+    whole, steps = R.score_batch(f"{tmp_path}/whole"), R.score_batch(f"{tmp_path}/steps")
+    whole(table, 0)
+    place = F.pmod(F.xxhash64("reading_id", "ingested_at"), F.lit(3))
+    for batch_id, part in ((0, 1), (1, 0), (1, 0), (2, 2)):  # late readings everywhere; one batch runs twice
+        steps(table.filter(place == part), batch_id)
+    found, expected = (R.last_version(spark, f"{tmp_path}/{name}") for name in ("steps", "whole"))
+    assert found.agg(F.max(F.size("recent"))).first()[0] <= R.SCORE_LOOKBACK + 1
+    assert rows(found.drop("recent")) == rows(expected.drop("recent")) != []
