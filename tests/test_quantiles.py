@@ -60,3 +60,16 @@ def test_empty_and_single_value_columns(spark):
     df = spark.createDataFrame([(1.0, None), (None, None)], "x double, y double")
     got = Q.quantile_dict(df, ["x", "y"], [0.25, 0.5])
     assert got == {"x": [1.0, 1.0], "y": [None, None]}
+
+
+@pytest.mark.parametrize("max_bracket", [Q.MAX_BRACKET, 1])
+def test_many_columns_are_narrowed_together(spark, max_bracket, monkeypatch):
+    """No column's values are sorted or spilled as rows, whatever their signs and sizes."""
+    monkeypatch.setattr(Q, "MAX_BRACKET", max_bracket)
+    monkeypatch.setattr(Q, "exact_quantiles", None)
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({f"c{i}": rng.normal(size=500) * 10.0 ** (i - 20) - (i % 3) for i in range(40)})
+    pdf["c0"], pdf["c1"] = np.where(pdf["c0"] < 0, -0.0, 0.0), np.where(pdf["c1"] < 0, -np.inf, 1e-310)
+    got = Q.quantile_dict(spark.createDataFrame(pdf), list(pdf.columns), [0.25, 0.5], actual=True)
+    for c in pdf.columns:
+        assert got[c] == list(np.quantile(pdf[c], [0.25, 0.5], method="inverted_cdf")), c
