@@ -8,23 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from roadlens.session import fresh_path, ship_package
+from roadlens.session import saved, ship_package
 
 #: Python strings handed on at once, in characters: what bounds a worker's output buffer.
 OUTPUT_CHARS = 16_000_000
 
 
-def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    Cuts the lineage with a copy that outlives any executor, so that values computed in
-    Python are computed once and later joins know their size.
-    """
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def arrow_schema(schema: T.StructType | str) -> pa.Schema:
     """The Arrow schema of a Spark schema or its DDL, every field nullable."""
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
