@@ -102,3 +102,12 @@ def test_policy_claims_and_prepared_policies(spark, sf0001, train, tmp_path):
     assert state["dropped"] == ["ps_car_03"]
     rows = split.toPandas()
     assert len(rows) == len(train) and np.allclose(rows[list(state["scaling"])].mean(), 0, atol=1e-6)
+
+
+def test_training_parts_are_split_once(spark):
+    """Estimators scan their rows many times and must not sort the whole table for it each time."""
+    df = spark.range(200).selectExpr("id", "cast(id % 2 AS int) AS target")
+    parts = models._holdout(df, "id")
+    assert [part.count() for part in parts] == [160, 40]
+    for part in parts:
+        assert "Window" not in part._jdf.queryExecution().toString()
