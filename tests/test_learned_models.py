@@ -3,9 +3,11 @@
 import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.operators import network
 from roadlens.operators.network import Layers, Network, adam_epoch, log_loss, train_network
 from roadlens.plans import forecast, models
 
@@ -53,6 +55,27 @@ def test_network_learns_what_no_line_separates(spark, tmp_path):
     assert all(0 <= r.probability <= 1 for r in untrained.score(held).collect())
 
 
+def test_more_rows_give_longer_epochs_not_more_workers(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(network, "_epoch", lambda rows, *_: (dealt.append(rows.rdd.getNumPartitions()), (None, None))[1])
+    df = spark.range(900).selectExpr("id", "id % 7 AS a", "cast(id % 2 AS int) AS y")
+    for rows in (df.filter("id < 40"), df):
+        train_network(rows, df.limit(0), ["a"], "y", hidden=(4,), worker_rows=20)
+    assert dealt == [2, 24]
+
+
+def test_workers_hold_a_bounded_number_of_rows(monkeypatch):
+    monkeypatch.setattr(network, "POOL_ROWS", 10)
+    parts = [pa.RecordBatch.from_pydict({
+        "x": pa.array([[float(i), 0.5] for i in range(start, end)], pa.list_(pa.float32())),
+        "y": pa.array([1.0] * (end - start), pa.float32()), "held": pa.array([i % 3 == 0 for i in range(start, end)])})
+        for start, end in ((0, 4), (4, 4), (4, 37), (37, 40))]
+    pools = list(network._pools(parts, 2))
+    assert all(len(x) == len(y) == len(held) < 20 for x, y, held in pools)
+    assert np.concatenate([x[:, 0] for x, _, _ in pools]).tolist() == list(range(40))
+    assert np.concatenate([held for _, _, held in pools]).tolist() == [i % 3 == 0 for i in range(40)]
+
+
 def test_models_are_compared_on_the_same_readings(spark, sf0001, tmp_path):
     rows = models.model_comparison(spark, sf0001, str(tmp_path), {"maxIter": 3, "maxDepth": 2}, max_epochs=2).collect()
     assert [r.model for r in rows] == ["boosted", "mlp"] and sum(r.selected for r in rows) == 1
