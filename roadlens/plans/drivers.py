@@ -10,8 +10,10 @@ from roadlens.operators.sequence import Series, event_micros, forward_fill, sess
 from roadlens.plans import telemetry
 from roadlens.plans.common import (READING_SERIES, SERIES_ORDER_SQL, distinct_samples, reading_frame,
                                    readings_cte)
+from roadlens.sources.tables import load_table
 
 TRIP_GAP_MINUTES = 30
+TASK_SAMPLES = 200_000  # samples of the combined feeds that one task sorts, on average
 
 
 def usable_position(latitude: Column, longitude: Column) -> Column:
@@ -121,10 +123,13 @@ def combined_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The three feeds are stacked into one series per vehicle, samples before readings of the same
     instant, and the latest sample of each kind is carried forward: an as-of join without a join.
+    Larger feeds are dealt to more tasks, so that a task's memory doesn't grow with them.
     """
-    speed = distinct_samples(spark, data_dir, "speed_samples", ["speed_kmh", "speed_limit", "weather", "road_type"])
-    motion = distinct_samples(spark, data_dir, "accel_samples", ["acc_x", "acc_y", "acc_z", "gyro_x", "gyro_y", "gyro_z"])
-    position = distinct_samples(spark, data_dir, "gps_fixes", ["latitude", "longitude"])
+    columns = {"speed_samples": ["speed_kmh", "speed_limit", "weather", "road_type"],
+               "accel_samples": ["acc_x", "acc_y", "acc_z", "gyro_x", "gyro_y", "gyro_z"],
+               "gps_fixes": ["latitude", "longitude"]}
+    tasks = 1 + sum(load_table(spark, data_dir, feed).count() for feed in columns) // TASK_SAMPLES
+    speed, motion, position = (distinct_samples(spark, data_dir, feed, names, tasks) for feed, names in columns.items())
 
     def sample(df: DataFrame, name: str) -> DataFrame:
         return df.select("user_id", "timestamp", F.lit(0).alias("kind"),
@@ -132,7 +137,7 @@ def combined_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feeds = speed.withColumn("kind", F.lit(1)).unionByName(sample(motion, "motion"), allowMissingColumns=True).unionByName(
         sample(position, "position"), allowMissingColumns=True)
-    filled = forward_fill(feeds, Series(tiebreak=("kind",)), ["motion", "position"]).filter("kind = 1")
+    filled = forward_fill(feeds, Series(tiebreak=("kind",), partitions=tasks), ["motion", "position"]).filter("kind = 1")
     return filled.select("user_id", "timestamp", "speed_kmh", "speed_limit", "motion.acc_x", "motion.acc_y", "motion.acc_z",
                          "motion.gyro_x", "motion.gyro_y", "motion.gyro_z", "position.latitude", "position.longitude",
                          "weather", "road_type", F.col("motion.timestamp").alias("accel_timestamp"),

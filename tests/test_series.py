@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from oracle import assert_same
 from roadlens.operators.sequence import Series, forward_fill, over_series, sessions, trailing, with_positions
+from roadlens.plans import drivers
 from roadlens.sources.tables import first_arrivals
 
 SCHEMA = T.StructType([
@@ -177,3 +178,23 @@ def test_first_arrivals_merge_in_a_hash_table(spark):
     out = first_arrivals(df)
     assert sorted(map(tuple, out.collect())) == [(1, 1, 5.0), (2, 9, None)]
     assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_larger_feeds_are_combined_by_more_tasks(spark, tmp_path, monkeypatch):
+    feed = spark.range(3000).select((F.col("id") % 2).alias("user_id"), F.timestamp_seconds(
+        F.col("id") * 60 + 1_700_000_000).cast("timestamp_ntz").alias("timestamp"), F.col("id").cast("double").alias("x"))
+    at = ["user_id", "timestamp"]
+    feed.select(*at, F.col("x").alias("speed_kmh"), F.lit(50).cast("long").alias("speed_limit"), F.lit("Clear").alias("weather"),
+                F.lit("urban").alias("road_type")).write.parquet(f"{tmp_path}/speed_samples.parquet")
+    feed.filter("x % 10 < 2").select(*at, *[F.col("x").alias(c) for c in (
+        "acc_x", "acc_y", "acc_z", "gyro_x", "gyro_y", "gyro_z")]).write.parquet(f"{tmp_path}/accel_samples.parquet")
+    feed.filter("x >= 100").select(*at, F.col("x").alias("latitude"), F.col("x").alias("longitude")).write.parquet(
+        f"{tmp_path}/gps_fixes.parquet")
+    monkeypatch.setattr(drivers, "TASK_SAMPLES", 500)
+    out = drivers.combined_sensor_readings(spark, str(tmp_path))
+    assert out.rdd.getNumPartitions() == 1 + (3000 + 600 + 2900) // 500
+    rows = {int(r.speed_kmh): r for r in out.collect()}
+    assert len(rows) == 3000
+    for i, row in rows.items():
+        assert row.acc_x == i - i % 10 + i % 2
+        assert row.latitude == (i if i >= 100 else None)
