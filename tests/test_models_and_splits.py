@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from roadlens.operators.stats import moments, dagostino_k2
+from roadlens.operators.prep import Scaler
+from roadlens.operators.stats import moments, dagostino_k2, spreads
 from roadlens.plans import exploration, models, prep, telemetry
 from roadlens.sources.tables import load_table, readings
 
@@ -111,3 +113,18 @@ def test_training_parts_are_split_once(spark):
     assert [part.count() for part in parts] == [160, 40]
     for part in parts:
         assert "Window" not in part._jdf.queryExecution().toString()
+
+
+def test_scaling_statistics_are_put_together_from_all_tasks(spark):
+    """Far from zero, in uneven partitions, with gaps, constants, and more columns than one compiled query takes."""
+    far = [1e9 + i % 7 for i in range(1000)]
+    rows = spark.range(1000).select(
+        (F.lit(1e9) + F.col("id") % 7).alias("far"), F.when(F.col("id") % 3 == 0, F.col("id")).alias("gaps"),
+        F.lit(0.1).alias("constant"), F.lit(None).cast("double").alias("empty"),
+        *[(F.col("id") * i).alias(f"c{i}") for i in range(200)]).repartition(5, "gaps")
+    found = spreads(rows, rows.columns)
+    assert found["far"] == (pytest.approx(np.mean(far)), pytest.approx(np.std(far)), 1e9, 1e9 + 6)
+    assert found["gaps"] == (pytest.approx(499.5), pytest.approx(np.std(range(0, 1000, 3))), 0, 999)
+    assert found["empty"] == (None,) * 4
+    assert found["c199"] == (pytest.approx(499.5 * 199), pytest.approx(np.std(range(1000)) * 199), 0, 999 * 199)
+    assert Scaler("standard").fit(rows, ["constant", "empty"]).stats == {"constant": (pytest.approx(0.1), 1.0), "empty": (None, 1.0)}
