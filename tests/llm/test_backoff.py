@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.llm import backoff
 from roadlens.llm.backoff import scored
 
 
@@ -63,3 +64,23 @@ def test_small_blocks_and_repeated_rows(spark):
     for key, row in one.items():
         assert row.n_words == many[key].n_words == sum(len((t or "").split()) for i, t in rows if i == key)
         assert row.log_score == (pytest.approx(many[key].log_score) if row.n_words else None)
+
+
+def test_only_repeated_ngrams_are_stored_a_share_at_a_time(spark, monkeypatch):
+    stored = []
+
+    def saved(df, name, **options):
+        out = keep(df, name, **options)
+        stored.append((name, out.count()))
+        return out
+
+    keep = backoff.saved
+    monkeypatch.setattr(backoff, "saved", saved)
+    texts = {i: " ".join(f"word{i}x{j}" for j in range(50)) for i in range(20)} | {20: "a b c d", 21: "x a b c"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.log_score for r in scored(docs).collect()}
+    assert found == pytest.approx(plain_scores(texts, 3))
+    counts = [rows for name, rows in stored if name == "ngram-counts"]
+    # 1005 different words, the pairs "a b" and "b c", and "a b c".
+    assert sum(counts) == 1005 + 2 + 1 and max(counts) < 600
+    assert spark.conf.get(backoff.CLEANUP) == "false"
